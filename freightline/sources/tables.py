@@ -80,3 +80,13 @@ def read_table_version(spark: SparkSession, table_dir: str, fmt: str = "parquet"
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(version)
+
+
+def overwrite_tables(frames: dict, table_dir: str, fmt: str = "parquet") -> str:
+    """Write several datasets as one new committed version, e.g. rows and their bookkeeping."""
+    spark = next(iter(frames.values())).sparkSession
+    target = f"{table_dir}/{new_version_name()}"
+    for name, df in frames.items():
+        df.write.format(fmt).mode("errorifexists").save(f"{target}/{name}")
+    write_marker(spark, f"{target}/{COMMIT_FILE}")
+    return target
