@@ -110,12 +110,14 @@ def shipment_quarantine(current_lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(history: DataFrame) -> DataFrame:
+def latest_versions(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per shipment_id: its kept line with the greatest (landed_at, source_file, line_no).
 
     ``max_by`` aggregates map-side first, so each task ships at most one candidate
-    per shipment to the shuffle.
+    per shipment to the shuffle. Pass ``columns`` to carry only what the caller
+    needs: fields inside the aggregated struct are not pruned by the optimizer.
     """
+    wanted = [c for c in (columns or UPSERT_SHIPMENT_COLUMNS) if c != "shipment_id"]
     order = F.struct("landed_at", "source_file", "line_no")
-    value = F.struct(*[c for c in UPSERT_SHIPMENT_COLUMNS if c != "shipment_id"])
+    value = F.struct(*wanted)
     return history.groupBy("shipment_id").agg(F.max_by(value, order).alias("v")).select("shipment_id", "v.*")

@@ -57,6 +57,7 @@ def shipment_history(spark: SparkSession, root: str) -> DataFrame:
     return sh.shipment_history_rows(current_lines(spark, root))
 
 
-def shipment_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The latest valid version of every shipment."""
-    return sh.latest_versions(shipment_history(spark, root)).select(*sh.UPSERT_SHIPMENT_COLUMNS)
+def shipment_versions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest valid version of every shipment, restricted to ``columns`` when given."""
+    cols = columns or sh.UPSERT_SHIPMENT_COLUMNS
+    return sh.latest_versions(shipment_history(spark, root), cols).select("shipment_id", *[c for c in cols if c != "shipment_id"])

@@ -98,11 +98,11 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def carrier_otd_all_days(spark: SparkSession, root: str) -> DataFrame:
-    return gold.otd_by_carrier(inputs.shipment_versions(spark, root))
+    return gold.otd_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def route_delay_all_days(spark: SparkSession, root: str) -> DataFrame:
-    return gold.delay_by_route(inputs.shipment_versions(spark, root))
+    return gold.delay_by_route(inputs.shipment_versions(spark, root, ["origin", "destination", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def flight_summary_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def flight_summary_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carrier_monthly_otd(spark: SparkSession, root: str) -> DataFrame:
-    return trends.carrier_monthly_otd(inputs.shipment_versions(spark, root))
+    return trends.carrier_monthly_otd(inputs.shipment_versions(spark, root, ["carrier", "planned_delivery", "is_delayed", "delay_days"]))
 
 
 def carrier_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -118,23 +118,23 @@ def carrier_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_7day_delay_rate_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return trends.rolling_7day_delay_rate_by_carrier(inputs.shipment_versions(spark, root))
+    return trends.rolling_7day_delay_rate_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "planned_delivery", "is_delayed"]))
 
 
 def daily_delay_trend(spark: SparkSession, root: str) -> DataFrame:
-    return trends.daily_delay_trend(inputs.shipment_versions(spark, root))
+    return trends.daily_delay_trend(inputs.shipment_versions(spark, root, ["planned_delivery", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def delay_days_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return trends.delay_days_distribution(inputs.shipment_versions(spark, root))
+    return trends.delay_days_distribution(inputs.shipment_versions(spark, root, ["carrier", "delay_days"]))
 
 
 def cost_category_mix_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return trends.cost_category_mix_by_carrier(inputs.shipment_versions(spark, root))
+    return trends.cost_category_mix_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "cost_category", "cost_usd"]))
 
 
 def carrier_route_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return trends.carrier_route_rollup(inputs.shipment_versions(spark, root))
+    return trends.carrier_route_rollup(inputs.shipment_versions(spark, root, ["carrier", "origin", "destination", "is_delayed"]))
 
 
 def worst_route_per_origin(spark: SparkSession, root: str, min_shipments: int = 1) -> DataFrame:
@@ -142,7 +142,7 @@ def worst_route_per_origin(spark: SparkSession, root: str, min_shipments: int =
 
 
 def carrier_cost_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    return trends.carrier_cost_outliers(inputs.shipment_versions(spark, root), k)
+    return trends.carrier_cost_outliers(inputs.shipment_versions(spark, root, ["carrier", "cost_usd"]), k)
 
 
 def in_transit_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -291,11 +291,11 @@ def approx_distinct_shipments_per_carrier(spark: SparkSession, root: str) -> Dat
 
 
 def approx_cost_quantiles_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_cost_quantiles_by_carrier(inputs.shipment_versions(spark, root))
+    return sketches.approx_cost_quantiles_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "cost_usd"]))
 
 
 def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.heavy_hitter_routes(inputs.shipment_versions(spark, root))
+    return sketches.heavy_hitter_routes(inputs.shipment_versions(spark, root, ["origin", "destination"]))
 
 
 def stratified_shipment_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -306,16 +306,16 @@ def stratified_shipment_sample(spark: SparkSession, root: str, fraction: float =
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
-    versions = inputs.shipment_versions(spark, root).select("origin", "destination").cache()
+    versions = inputs.shipment_versions(spark, root, ["origin", "destination"]).cache()
     return graphs.connected_components(graphs.city_nodes(versions), graphs.undirected_edges(versions))
 
 
 def city_hub_rank(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.pagerank(graphs.route_weights(inputs.shipment_versions(spark, root)))
+    return graphs.pagerank(graphs.route_weights(inputs.shipment_versions(spark, root, ["origin", "destination"])))
 
 
 def min_hop_routes(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.min_hops(graphs.route_weights(inputs.shipment_versions(spark, root)))
+    return graphs.min_hops(graphs.route_weights(inputs.shipment_versions(spark, root, ["origin", "destination"])))
 
 
 # Models.

@@ -32,6 +32,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    # NULL is written as \N so that it stays apart from an empty quoted field.
+    "nullValue": "\\N",
 }
 
 
