@@ -41,10 +41,15 @@ def parse_envelopes(snapshots: DataFrame) -> DataFrame:
 
 
 def explode_states(parsed: DataFrame, outer: bool = False) -> DataFrame:
-    """One row per state with its 0-based ``state_index``; empty or null states give no rows."""
-    explode = F.posexplode_outer if outer else F.posexplode
+    """One row per state with its 0-based ``state_index``; empty or null states give no rows.
+
+    The outer form plus a filter on the index is used on purpose: a plain explode
+    lets the optimizer infer ``size(states) > 0`` and push it, and with it the JSON
+    parse, below any repartition down to the scan, parsing every payload twice.
+    """
     cols = [c for c in parsed.columns if c != "states"]
-    return parsed.select(*cols, explode("states").alias("state_index", "state"))
+    exploded = parsed.select(*cols, F.posexplode_outer("states").alias("state_index", "state"))
+    return exploded if outer else exploded.filter(F.col("state_index").isNotNull())
 
 
 def state_is_positioned(state, zero_as_null: bool = True):

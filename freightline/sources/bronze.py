@@ -42,6 +42,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows over the cluster when the input has fewer partitions than cores.
+
+    Parsing a payload is CPU-bound and row-local; a few large files with one row
+    group each would otherwise be parsed by a few tasks. When the input already has
+    enough splits nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def latest_landings(df: DataFrame, keys: list[str], ts: str = "landed_at", max_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of each key's greatest ``ts``; earlier landings of the key are dropped whole."""
     latest = df.groupBy(*keys).agg(F.max(ts).alias(ts))
@@ -49,8 +62,8 @@ def latest_landings(df: DataFrame, keys: list[str], ts: str = "landed_at", max_k
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each distinct snapshot path in its latest landing."""
-    return latest_landings(snapshots, ["path"])
+    """Each distinct snapshot path in its latest landing, spread for parsing."""
+    return spread(latest_landings(snapshots, ["path"]), "path")
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
