@@ -14,6 +14,9 @@ import os
 from pyspark.sql import SparkSession
 
 LAKE_CONF = "freightline.lake.dir"
+# Bumped whenever the on-disk layout of the lake tables changes, so a new release
+# never reads tables written in an older layout.
+LAYOUT_VERSION = "layout-2"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "freightline") -> SparkSession:
@@ -65,4 +68,4 @@ def lake_root(spark: SparkSession) -> str:
 def lake_for(spark: SparkSession, source_root: str) -> str:
     """Lake folder for one Bronze source, so different inputs never share tables."""
     key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:16]
-    return f"{lake_root(spark)}/{key}"
+    return f"{lake_root(spark)}/{LAYOUT_VERSION}/{key}"

@@ -137,3 +137,34 @@ def test_refresh_reports_match_tables(spark, data_dir, fresh_lake):
     views = {r.view_name: r.rows for r in q.publish_gold_views(spark, root).collect()}
     assert views["vw_on_time_delivery_by_carrier"] == counts[("gold", "otd_by_carrier")]
     assert spark.table("logistics_gold.vw_flight_summary").count() == counts[("gold", "flight_summary")]
+
+
+def test_raw_file_readers_feed_the_same_pipeline(spark, tmp_path):
+    # Made-up export and snapshot files in the landing layout.
+    ship_dir = tmp_path / "store" / "shipments" / "batch" / "2026" / "05" / "02"
+    ship_dir.mkdir(parents=True)
+    (ship_dir / "f1.csv").write_text(
+        "shipment_id,carrier,origin,destination,planned_delivery,actual_delivery,cost_usd,weight_kg,service_level,remarks,extra\n"
+        'SH1,Alpha,Oslo,Lima,2026-05-01,2026-05-03,10.00,1 kg,Express,"a, ""b""",x\n'
+        "SH2,Beta,Oslo,Lima,2026-05-01,,5.00,2,Standard,,y\n"
+    )
+    snap_dir = tmp_path / "store" / "tracking" / "api" / "2026" / "05" / "02"
+    snap_dir.mkdir(parents=True)
+    (snap_dir / "10-15-00.json").write_text('{\n  "time": 1777716900,\n  "states": [["a1", "X", "C", 1, 2, 3.0, 4.0]]\n}')
+    from freightline.operators import flights as fl
+    from freightline.sources import bronze
+
+    lines = bronze.read_shipment_csv(spark, str(tmp_path / "store" / "shipments"))
+    got = sorted((r.source_file, r.line_no, r.shipment_id, r.remarks, r.extra) for r in lines.collect())
+    assert got == [
+        ("shipments/batch/2026/05/02/f1.csv", 1, "SH1", 'a, "b"', "x"),
+        ("shipments/batch/2026/05/02/f1.csv", 2, "SH2", None, "y"),
+    ]
+    assert sh.silver_shipments(lines).count() == 1
+    snaps = bronze.read_snapshot_files(spark, str(tmp_path / "store" / "tracking"))
+    assert [r.path for r in snaps.collect()] == ["tracking/api/2026/05/02/10-15-00.json"]
+    assert fl.silver_flights(snaps).count() == 1
+    from freightline.operators.audit import store_listing
+
+    listing = {r.path: r.bytes for r in store_listing(spark, str(tmp_path / "store")).collect()}
+    assert set(listing) == {"shipments/batch/2026/05/02/f1.csv", "tracking/api/2026/05/02/10-15-00.json"}
