@@ -42,6 +42,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def counted_keys(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
+    """Cache a key set, count it once, and mark it for broadcast when the count allows.
+
+    Returns the frame to join with and its row count, so callers that need both
+    pay for one pass.
+    """
+    cached = df.cache()
+    n = cached.count()
+    return (F.broadcast(cached) if n <= max_rows else cached), n
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-spread rows over the cluster when the input has fewer partitions than cores.
 
