@@ -9,6 +9,8 @@ enough and shuffled otherwise.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +44,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def counted_keys(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
+@contextmanager
+def counted_keys(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
     """Cache a key set, count it once, and mark it for broadcast when the count allows.
 
-    Returns the frame to join with and its row count, so callers that need both
-    pay for one pass.
+    Yields the frame to join with and its row count, so callers needing both pay for
+    one pass; the cache is released when the block ends.
     """
     cached = df.cache()
-    n = cached.count()
-    return (F.broadcast(cached) if n <= max_rows else cached), n
+    try:
+        n = cached.count()
+        yield (F.broadcast(cached) if n <= max_rows else cached), n
+    finally:
+        cached.unpersist()
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
