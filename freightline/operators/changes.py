@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.functions.shipments import CSV_FIELDS, parse_delivery
+from freightline.operators.sequences import running_count, with_neighbour
 from freightline.sources.bronze import bounded_broadcast
 
 # Raw CSV fields whose changes are recorded, in this order.
@@ -36,48 +37,55 @@ def kept_raw_lines(current_lines: DataFrame) -> DataFrame:
     )
 
 
+def _landing_day(col: str = "landed_at"):
+    return F.floor(F.unix_seconds(F.col(col)) / F.lit(86400))
+
+
+VERSION_ORDER = ["landed_at", "line_no", "source_file"]
+
+
 def shipment_changes(current_lines: DataFrame) -> DataFrame:
     """One row per tracked field whose raw text differs from the shipment's previous kept line."""
-    kept = kept_raw_lines(current_lines)
-    w = Window.partitionBy("shipment_id").orderBy("landed_at", "line_no", "source_file")
-    with_prev = kept.select(
-        "shipment_id", "source_file", "line_no", "landed_at",
-        F.row_number().over(w).alias("_v"),
-        *[F.col(c).alias(f"new_{c}") for c in TRACKED_TEXT_COLUMNS],
-        *[F.lag(c).over(w).alias(f"old_{c}") for c in TRACKED_TEXT_COLUMNS],
-    ).filter(F.col("_v") > 1)
+    kept = kept_raw_lines(current_lines).select("shipment_id", *VERSION_ORDER, *TRACKED_TEXT_COLUMNS)
+    with_prev = with_neighbour(kept, ["shipment_id"], VERSION_ORDER, _landing_day(), TRACKED_TEXT_COLUMNS, prefix="old_")
+    later = with_prev.filter(~F.col("_first_in_key"))
     diffs = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(f"new_{c}").alias("new_value"))
+            F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(c).alias("new_value"))
             for c in TRACKED_TEXT_COLUMNS
         ]
     )
     changed = F.filter(diffs, lambda d: ~d["old_value"].eqNullSafe(d["new_value"]))
-    return with_prev.select(
+    return later.select(
         "shipment_id", "source_file", F.col("line_no").cast("int"), F.col("landed_at").alias("changed_at"),
         F.explode(changed).alias("d"),
     ).select("shipment_id", "source_file", "line_no", "changed_at", "d.column_name", "d.old_value", "d.new_value")
 
 
 def shipment_history_scd2(history: DataFrame) -> DataFrame:
-    """Versioned history: a kept line opens a version when its tracked values differ from the line before."""
-    w = Window.partitionBy("shipment_id").orderBy("landed_at", "line_no", "source_file")
+    """Versioned history: a kept line opens a version when its tracked values differ from the line before.
+
+    Neighbours, version numbers and validity ends are all computed per (shipment,
+    landing day) and stitched across days, so no shipment is ordered in one task.
+    """
+    lines = history.select("shipment_id", *VERSION_ORDER, *SCD2_COLUMNS, "is_delayed", "delay_days")
+    prev = with_neighbour(lines, ["shipment_id"], VERSION_ORDER, _landing_day(), SCD2_COLUMNS, prefix="_p_")
     same = None
     for c in SCD2_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        eq = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         same = eq if same is None else same & eq
-    first = F.row_number().over(w) == 1
-    starts = history.withColumn("_opens", first | ~same).filter("_opens")
-    wv = Window.partitionBy("shipment_id").orderBy("landed_at", "line_no", "source_file")
-    return starts.select(
+    starts = prev.filter(F.col("_first_in_key") | ~same).drop(*[f"_p_{c}" for c in SCD2_COLUMNS], "_first_in_key")
+    numbered = running_count(starts, ["shipment_id"], VERSION_ORDER, _landing_day(), "version")
+    ended = with_neighbour(numbered, ["shipment_id"], VERSION_ORDER, _landing_day(), ["landed_at"], prefix="next_", following=True)
+    return ended.select(
         "shipment_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        "version",
         *SCD2_COLUMNS,
         "is_delayed",
         "delay_days",
         F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(wv).alias("valid_to"),
-        F.lead("landed_at").over(wv).isNull().alias("is_current"),
+        F.col("next_landed_at").alias("valid_to"),
+        F.col("next_landed_at").isNull().alias("is_current"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.functions.common import as_money, money_mean, pct, utc_date
+from freightline.sources.bronze import bounded_broadcast
 
 COST_CATEGORIES = ["Low", "Medium", "High"]
 
@@ -147,7 +148,8 @@ def carrier_cost_outliers(versions: DataFrame, k: float = 3.0) -> DataFrame:
     """Shipments costing more than k population standard deviations above their carrier's mean."""
     costed = versions.filter(F.col("cost_usd").isNotNull())
     stats = costed.groupBy("carrier").agg(F.avg("cost_usd").alias("carrier_mean_cost"), F.stddev_pop("cost_usd").alias("s"))
-    joined = costed.select("shipment_id", "carrier", "cost_usd").join(stats, "carrier")
+    # One row per carrier: broadcast it so a carrier holding many rows causes no skewed join.
+    joined = costed.select("shipment_id", "carrier", "cost_usd").join(bounded_broadcast(stats), "carrier")
     out = joined.filter((F.col("s") > 0) & (F.col("cost_usd") > F.col("carrier_mean_cost") + F.lit(k) * F.col("s")))
     return out.select(
         "shipment_id",
