@@ -91,3 +91,8 @@ def stable_uniform(key: Column, seed: int) -> Column:
     """
     h = F.xxhash64(key, F.lit(seed))
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+def array_length(arr: Column) -> Column:
+    """Number of elements, NULL for a NULL array, whatever the legacy size-of-null setting."""
+    return F.when(arr.isNotNull(), F.size(arr))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightline.functions.common import array_length
 from freightline.functions.flights import (
     ENVELOPE_SCHEMA,
     JSON_OPTIONS,
@@ -93,10 +94,10 @@ def state_counts(parsed: DataFrame, zero_as_null: bool = True) -> DataFrame:
     Both are NULL for an invalid payload and 0 when states is missing, null or empty.
     """
     states = F.col("states")
-    kept = F.size(F.filter(states, lambda s: state_is_positioned(s, zero_as_null)))
+    kept = array_length(F.filter(states, lambda s: state_is_positioned(s, zero_as_null)))
     return parsed.withColumns(
         {
-            "raw_states": F.when(F.col("valid_json"), F.coalesce(F.size(states), F.lit(0))).cast("bigint"),
+            "raw_states": F.when(F.col("valid_json"), F.coalesce(array_length(states), F.lit(0))).cast("bigint"),
             "kept_states": F.when(F.col("valid_json"), F.coalesce(kept, F.lit(0))).cast("bigint"),
         }
     )
