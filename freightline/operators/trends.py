@@ -185,3 +185,38 @@ def in_transit_backlog(current_lines: DataFrame) -> DataFrame:
         F.min("planned").alias("oldest_planned"),
     )
 
+
+
+def carrier_service_level_otd(versions: DataFrame) -> DataFrame:
+    """On-time KPIs per carrier and service level; the level's case is normalised ('EXPRESS' is 'Express')."""
+    level = F.initcap(F.lower(F.col("service_level")))
+    g = versions.withColumn("service_level", level).groupBy("carrier", "service_level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_delayed")).alias("d"),
+        F.sum(F.col("delay_days").cast("decimal(20,0)")).alias("dd"),
+    )
+    return g.select(
+        "carrier",
+        "service_level",
+        F.col("n").alias("total_shipments"),
+        F.col("d").alias("delayed_shipments"),
+        pct(F.col("n") - F.col("d"), F.col("n")).alias("on_time_rate_pct"),
+        money_mean(F.col("dd"), F.col("n")).alias("avg_delay_days"),
+    )
+
+
+def lane_weekly_volume(versions: DataFrame) -> DataFrame:
+    """Shipments, delays and cost per directed lane and ISO week (Monday) of planned delivery."""
+    day = utc_date(F.col("planned_delivery"))
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+    routed = versions.filter(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+    g = routed.withColumn("week_start", week).groupBy("origin", "destination", "week_start").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("is_delayed")).alias("delayed"),
+        F.sum(as_money(F.col("cost_usd"))).alias("cost"),
+    )
+    return g.select(
+        "origin", "destination", "week_start", "shipments", "delayed",
+        pct(F.col("delayed"), F.col("shipments")).alias("delay_rate_pct"),
+        F.round(F.col("cost"), 2).cast("double").alias("total_cost_usd"),
+    )

@@ -149,6 +149,15 @@ def in_transit_backlog(spark: SparkSession, root: str) -> DataFrame:
     return trends.in_transit_backlog(inputs.current_lines(spark, root))
 
 
+def carrier_service_level_otd(spark: SparkSession, root: str) -> DataFrame:
+    return trends.carrier_service_level_otd(inputs.shipment_versions(spark, root, ["carrier", "service_level", "is_delayed", "delay_days"]))
+
+
+def lane_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["origin", "destination", "planned_delivery", "is_delayed", "cost_usd"]
+    return trends.lane_weekly_volume(inputs.shipment_versions(spark, root, cols))
+
+
 # Shipment change tracking.
 
 
@@ -210,6 +219,10 @@ def duplicate_aircraft_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return aircraft.duplicate_aircraft_in_snapshot(inputs.flight_history(spark, root))
 
 
+def country_hourly_airborne(spark: SparkSession, root: str) -> DataFrame:
+    return aircraft.country_hourly_airborne(inputs.flight_history(spark, root))
+
+
 def flight_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected states and unreadable payloads, written to the quarantine table and read back."""
     layout = rf.layout_for(spark, root)

@@ -517,3 +517,23 @@ walk(from_city, to_city, hops) AS (
   SELECT a, b, 1 FROM edges
   UNION SELECT w.from_city, e.b, w.hops + 1 FROM walk w JOIN edges e ON w.to_city = e.a, n WHERE w.hops < n.n)
 SELECT from_city, to_city, CAST(min(hops) AS INTEGER) AS hops FROM walk WHERE from_city <> to_city GROUP BY from_city, to_city"""
+
+# Further dashboards.
+CARRIER_SERVICE_LEVEL_OTD_SQL = SHIPMENT_CTES + f"""
+SELECT carrier, upper(substr(lower(service_level), 1, 1)) || substr(lower(service_level), 2) AS service_level,
+  count(*) AS total_shipments, count(*) FILTER (WHERE is_delayed) AS delayed_shipments,
+  {pct('count(*) - count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS on_time_rate_pct,
+  {mean2('CAST(sum(delay_days) AS DECIMAL(20,0))', 'count(*)')} AS avg_delay_days
+FROM versions GROUP BY ALL"""
+LANE_WEEKLY_VOLUME_SQL = SHIPMENT_CTES + f"""
+SELECT origin, destination, CAST(date_trunc('week', planned_day) AS DATE) AS week_start, count(*) AS shipments,
+  count(*) FILTER (WHERE is_delayed) AS delayed, {pct('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS delay_rate_pct,
+  CAST(sum(cost_dec) AS DOUBLE) AS total_cost_usd
+FROM versions WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY ALL"""
+COUNTRY_HOURLY_AIRBORNE_SQL = FLIGHT_CTES + f""",
+t AS (SELECT *, CAST((snapshot_timestamp % 86400) // 3600 AS INTEGER) AS hour_utc FROM history WHERE snapshot_timestamp > 0),
+h AS (SELECT hour_utc, count(DISTINCT path) AS snapshots FROM t GROUP BY hour_utc),
+a AS (SELECT hour_utc, origin_country, count(*) AS airborne_observations FROM t WHERE flight_status <> 'Landed' GROUP BY ALL)
+SELECT origin_country, hour_utc, snapshots, airborne_observations,
+  CAST((2 * CAST(airborne_observations AS HUGEINT) * 100 + snapshots) // (2 * snapshots) AS DOUBLE) / 100 AS avg_airborne
+FROM a JOIN h USING (hour_utc)"""
