@@ -66,8 +66,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     group each would otherwise be parsed by a few tasks. When the input already has
     enough splits nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input layout.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 

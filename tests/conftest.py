@@ -1,12 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from freightline.session import LAKE_CONF, build_session  # noqa: E402
+from freightline.session import LAKE_CONF, build_session
 
 
 @pytest.fixture(scope="session")
