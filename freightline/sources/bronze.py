@@ -89,9 +89,16 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The snapshot whose path sorts last, in its latest landing (at most one row)."""
-    top = snapshots.agg(F.max(F.struct("path", "landed_at")).alias("m")).select("m.path", "m.landed_at")
-    return snapshots.join(F.broadcast(top), ["path", "landed_at"], "left_semi")
+    """The snapshot whose path sorts last, in its latest landing (at most one row).
+
+    The (path, landed_at) pair is found from a scan of those two columns, then used
+    as a literal filter that Parquet pushes down, so only the row groups that can
+    hold that landing are read; payloads of other snapshots are never scanned.
+    """
+    top = snapshots.agg(F.max(F.struct("path", "landed_at")).alias("m")).first()["m"]
+    if top is None:
+        return snapshots.limit(0)
+    return snapshots.filter((F.col("path") == F.lit(top["path"])) & (F.col("landed_at") == F.lit(top["landed_at"])))
 
 
 def with_snapshot_partition(df: DataFrame) -> DataFrame:
@@ -118,13 +125,16 @@ def current_shipment_lines(shipment_rows: DataFrame) -> DataFrame:
 def newest_batch_lines(shipment_rows: DataFrame) -> DataFrame:
     """Lines of the files under the latest landing day in their path, each in its latest landing.
 
-    The day is chosen from the per-file landing keys alone, so the lines are scanned once.
+    The day is found from a scan of the file-path column alone and becomes a prefix
+    filter on the path, which Parquet pushes down; only that day's lines are read.
     """
-    keys = shipment_rows.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    dated = keys.withColumn("_batch_day", path_date(F.col("source_file"), SHIPMENT_PATH_PATTERN))
-    top = dated.agg(F.max("_batch_day").alias("_batch_day"))
-    newest = dated.join(F.broadcast(top), ["_batch_day"], "left_semi").select("source_file", "landed_at")
-    return shipment_rows.join(bounded_broadcast(newest), ["source_file", "landed_at"], "left_semi")
+    day = shipment_rows.agg(F.max(path_date(F.col("source_file"), SHIPMENT_PATH_PATTERN)).alias("d")).first()["d"]
+    if day is None:
+        return shipment_rows.limit(0)
+    prefix = "shipments/batch/" + day.replace("-", "/") + "/"
+    lines = shipment_rows.filter(F.col("source_file").startswith(prefix))
+    lines = lines.filter(path_date(F.col("source_file"), SHIPMENT_PATH_PATTERN) == F.lit(day))
+    return latest_landings(lines, ["source_file"])
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_history_analytics_stay_native(spark, data_dir):
     for df in (q.flight_status_transitions(spark, root), q.exact_median_speed_by_country(spark, root), q.airspace_density_grid(spark, root)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_newest_selection_is_pushed_to_the_scan(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    flights_plan = _plan(inputs.silver_flights(spark, root))
+    assert "PushedFilters: [IsNotNull(path), IsNotNull(landed_at), EqualTo(path," in flights_plan
+    batch_plan = _plan(inputs.silver_shipments(spark, root))
+    assert "StringStartsWith(source_file,shipments/batch/" in batch_plan
