@@ -24,50 +24,62 @@ from freightline.sources.tables import overwrite_table, read_table_version
 
 
 def gold_otd_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """On-time delivery and cost KPIs per carrier over the newest day's Silver shipments."""
     return gold.otd_by_carrier(inputs.silver_shipments(spark, root))
 
 
 def gold_delay_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and cost KPIs per directed route over the newest day's Silver shipments."""
     return gold.delay_by_route(inputs.silver_shipments(spark, root))
 
 
 def gold_flight_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Flight count, mean speed and mean altitude per country and status in the newest snapshot."""
     return gold.flight_summary(inputs.silver_flights(spark, root))
 
 
 def carriers_by_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty carriers with the best on-time rate, numbered, for the carrier dashboard."""
     return gold.carriers_by_on_time_rate(gold_otd_by_carrier(spark, root))
 
 
 def routes_by_delay_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty routes with the highest delay rate, numbered, for the route dashboard."""
     return gold.routes_by_delay_rate(gold_delay_by_route(spark, root))
 
 
 def top_flight_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty country and status groups with the most flights in the newest snapshot."""
     return gold.top_flight_groups(gold_flight_summary(spark, root))
 
 
 def best_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """The carrier with the highest on-time rate in the newest batch."""
     return gold.best_carrier(gold_otd_by_carrier(spark, root))
 
 
 def worst_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """The carrier with the lowest on-time rate in the newest batch."""
     return gold.worst_carrier(gold_otd_by_carrier(spark, root))
 
 
 def most_expensive_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """The carrier with the highest average cost per shipment in the newest batch."""
     return gold.most_expensive_carrier(gold_otd_by_carrier(spark, root))
 
 
 def most_delayed_route(spark: SparkSession, root: str) -> DataFrame:
+    """The route with the highest delay rate in the newest batch."""
     return gold.most_delayed_route(gold_delay_by_route(spark, root))
 
 
 def most_reliable_route(spark: SparkSession, root: str) -> DataFrame:
+    """The route with the lowest delay rate in the newest batch."""
     return gold.most_reliable_route(gold_delay_by_route(spark, root))
 
 
 def overall_delay_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Delayed share of all shipments in the newest batch, weighted by shipments."""
     return gold.overall_delay_rate(gold_otd_by_carrier(spark, root))
 
 
@@ -78,18 +90,22 @@ def aircraft_tracked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_country(spark: SparkSession, root: str, statuses: list[str] | None = None) -> DataFrame:
+    """The origin country with the most flights in the newest snapshot, optionally for some statuses."""
     return gold.top_country(gold_flight_summary(spark, root), statuses)
 
 
 def fastest_country(spark: SparkSession, root: str) -> DataFrame:
+    """The origin country with the highest mean speed in the newest snapshot."""
     return gold.fastest_country(inputs.silver_flights(spark, root))
 
 
 def delay_split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Delayed and on-time counts of the newest day's Silver shipments."""
     return gold.delay_split_counts(inputs.silver_shipments(spark, root))
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first rows of Silver shipments in a fixed total order, for inspection."""
     silver = inputs.silver_shipments(spark, root)
     return gold.top_rows(silver, [F.col(c).asc_nulls_first() for c in silver.columns], n)
 
@@ -98,62 +114,77 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def carrier_otd_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier KPIs over the latest version of every delivered shipment."""
     return gold.otd_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def route_delay_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Route KPIs over the latest version of every delivered shipment."""
     return gold.delay_by_route(inputs.shipment_versions(spark, root, ["origin", "destination", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def flight_summary_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Country and status flight summary over every landed snapshot."""
     return gold.flight_summary(inputs.flight_history(spark, root))
 
 
 def carrier_monthly_otd(spark: SparkSession, root: str) -> DataFrame:
+    """On-time rate and mean delay per carrier and planned-delivery month."""
     return trends.carrier_monthly_otd(inputs.shipment_versions(spark, root, ["carrier", "planned_delivery", "is_delayed", "delay_days"]))
 
 
 def carrier_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Competition rank of carriers by on-time rate within each month."""
     return trends.carrier_rank_by_month(carrier_monthly_otd(spark, root))
 
 
 def rolling_7day_delay_rate_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day delay rate per carrier for every day, quiet days included."""
     return trends.rolling_7day_delay_rate_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "planned_delivery", "is_delayed"]))
 
 
 def daily_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, delays and cost per planned delivery day."""
     return trends.daily_delay_trend(inputs.shipment_versions(spark, root, ["planned_delivery", "is_delayed", "delay_days", "cost_usd"]))
 
 
 def delay_days_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of delay days per carrier with each bucket's share."""
     return trends.delay_days_distribution(inputs.shipment_versions(spark, root, ["carrier", "delay_days"]))
 
 
 def cost_category_mix_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments per carrier in each cost category, one column per category."""
     return trends.cost_category_mix_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "cost_category", "cost_usd"]))
 
 
 def carrier_route_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Delay KPIs at route, carrier and grand-total level in one rollup."""
     return trends.carrier_route_rollup(inputs.shipment_versions(spark, root, ["carrier", "origin", "destination", "is_delayed"]))
 
 
 def worst_route_per_origin(spark: SparkSession, root: str, min_shipments: int = 1) -> DataFrame:
+    """For every origin city, the destination with the highest delay rate."""
     return trends.worst_route_per_origin(route_delay_all_days(spark, root), min_shipments)
 
 
 def carrier_cost_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Shipments costing more than k standard deviations above their carrier's mean."""
     return trends.carrier_cost_outliers(inputs.shipment_versions(spark, root, ["carrier", "cost_usd"]), k)
 
 
 def in_transit_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open shipments per carrier at the latest landing, and how many are overdue."""
     return trends.in_transit_backlog(inputs.current_lines(spark, root))
 
 
 def carrier_service_level_otd(spark: SparkSession, root: str) -> DataFrame:
+    """On-time rate and mean delay per carrier and service level."""
     return trends.carrier_service_level_otd(inputs.shipment_versions(spark, root, ["carrier", "service_level", "is_delayed", "delay_days"]))
 
 
 def lane_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments, delays and cost per directed lane and ISO week."""
     cols = ["origin", "destination", "planned_delivery", "is_delayed", "cost_usd"]
     return trends.lane_weekly_volume(inputs.shipment_versions(spark, root, cols))
 
@@ -162,18 +193,22 @@ def lane_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_shipment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of identical lines inside each current shipment file."""
     return changes.duplicate_shipment_rows(inputs.current_lines(spark, root))
 
 
 def shipment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Field-level change capture between successive valid versions of each shipment."""
     return changes.shipment_changes(inputs.current_lines(spark, root))
 
 
 def shipment_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Slowly changing history of each shipment with validity intervals."""
     return changes.shipment_history_scd2(inputs.shipment_history(spark, root))
 
 
 def replaced_batch_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Lines a re-landing of a shipment file added, removed or changed."""
     return changes.replaced_batch_rows(inputs.shipment_rows(spark, root))
 
 
@@ -188,38 +223,47 @@ def shipment_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flights_by_country_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft counts per snapshot and country, split by flight status."""
     return aircraft.flights_by_country_per_snapshot(inputs.flight_history(spark, root))
 
 
 def aircraft_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft: observations, first and last sighting, countries, top speed, airborne share."""
     return aircraft.aircraft_activity_summary(inputs.flight_history(spark, root))
 
 
 def flight_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Take-offs, landings and other status changes between consecutive observations."""
     return aircraft.flight_status_transitions(inputs.flight_history(spark, root))
 
 
 def takeoffs_landings_per_country_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily take-off and landing counts per origin country."""
     return aircraft.takeoffs_landings_per_country_day(flight_status_transitions(spark, root))
 
 
 def distinct_aircraft_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct aircraft and observations per origin country."""
     return aircraft.distinct_aircraft_per_country(inputs.flight_history(spark, root))
 
 
 def exact_median_speed_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile speed per origin country."""
     return aircraft.exact_median_speed_by_country(inputs.flight_history(spark, root))
 
 
 def airspace_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne observations, aircraft and mean altitude per one-degree cell."""
     return aircraft.airspace_density_grid(inputs.flight_history(spark, root))
 
 
 def duplicate_aircraft_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft reported more than once within one snapshot."""
     return aircraft.duplicate_aircraft_in_snapshot(inputs.flight_history(spark, root))
 
 
 def country_hourly_airborne(spark: SparkSession, root: str) -> DataFrame:
+    """Mean airborne aircraft per origin country and UTC hour of day."""
     return aircraft.country_hourly_airborne(inputs.flight_history(spark, root))
 
 
@@ -234,22 +278,27 @@ def flight_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot path: landings, latest landing, validity, poll time and aircraft count."""
     return audit.snapshot_stats(inputs.snapshots(spark, root))
 
 
 def snapshot_replacements(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot paths landed more than once and whether the payload changed."""
     return audit.snapshot_replacements(inputs.snapshots(spark, root))
 
 
 def late_snapshot_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots that landed more than one poll interval after their poll time."""
     return audit.late_snapshot_landings(inputs.current_snapshots(spark, root))
 
 
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in the 15-minute poll series and the number of polls missed."""
     return audit.snapshot_gaps(inputs.current_snapshots(spark, root))
 
 
 def landed_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and write times per landing day and kind of file in the store."""
     return audit.landed_file_manifest(inputs.bronze_files(spark, root))
 
 
@@ -292,26 +341,32 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_aircraft_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct aircraft per origin country."""
     return sketches.approx_distinct_aircraft_per_country(inputs.flight_history(spark, root))
 
 
 def approx_speed_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile speed per origin country."""
     return sketches.approx_speed_quantiles_by_country(inputs.flight_history(spark, root))
 
 
 def approx_distinct_shipments_per_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct shipments per carrier over current lines."""
     return sketches.approx_distinct_shipments_per_carrier(inputs.current_lines(spark, root))
 
 
 def approx_cost_quantiles_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile cost per carrier."""
     return sketches.approx_cost_quantiles_by_carrier(inputs.shipment_versions(spark, root, ["carrier", "cost_usd"]))
 
 
 def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes carrying at least one percent of shipments."""
     return sketches.heavy_hitter_routes(inputs.shipment_versions(spark, root, ["origin", "destination"]))
 
 
 def stratified_shipment_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of shipments with the same rate in every carrier."""
     return sketches.stratified_sample(inputs.shipment_versions(spark, root), "shipment_id", fraction, seed)
 
 
@@ -319,15 +374,18 @@ def stratified_shipment_sample(spark: SparkSession, root: str, fraction: float =
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected networks of cities linked by shipping routes."""
     versions = inputs.shipment_versions(spark, root, ["origin", "destination"]).cache()
     return graphs.connected_components(graphs.city_nodes(versions), graphs.undirected_edges(versions))
 
 
 def city_hub_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of cities over the route graph."""
     return graphs.pagerank(graphs.route_weights(inputs.shipment_versions(spark, root, ["origin", "destination"])))
 
 
 def min_hop_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest directed legs between every reachable pair of cities."""
     return graphs.min_hops(graphs.route_weights(inputs.shipment_versions(spark, root, ["origin", "destination"])))
 
 
@@ -335,19 +393,23 @@ def min_hop_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aircraft_position_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """k-means hot spots of airborne positions across all snapshots."""
     return models.aircraft_position_clusters(inputs.flight_history(spark, root), k)
 
 
 def delay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Delay probability for recent held-out shipments from a model trained on earlier ones."""
     layout = rf.layout_for(spark, root)
     return models.delay_risk_model(inputs.shipment_versions(spark, root), f"{layout.root}/models/delay_risk")
 
 
 def delay_days_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delay days for recent held-out shipments."""
     return models.delay_days_forecast(inputs.shipment_versions(spark, root))
 
 
 def carrier_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each carrier's daily landed lines for the latest week."""
     return models.carrier_volume_forecast(inputs.current_lines(spark, root))
 
 
@@ -355,24 +417,28 @@ def carrier_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land each snapshot second's latest payload in the Bronze store and read it back."""
     layout = rf.layout_for(spark, root)
     landing.land_snapshots(inputs.snapshots(spark, root), layout.bronze("tracking"))
     return landing.read_landed_snapshots(spark, layout.bronze("tracking"))
 
 
 def land_shipment_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Land each shipment file's latest landing as CSV text in the Bronze store and read it back."""
     layout = rf.layout_for(spark, root)
     landing.land_shipment_batches(inputs.shipment_rows(spark, root), layout.bronze("shipments"))
     return landing.read_landed_batches(spark, layout.bronze("shipments"))
 
 
 def silver_flights_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the newest snapshot into Silver flights, overwrite the table and read it back."""
     layout = rf.layout_for(spark, root)
     rf.refresh_silver_flights(inputs.snapshots(spark, root), layout.silver("flights"))
     return read_table_version(spark, layout.silver("flights")).select(*SILVER_FLIGHT_COLUMNS)
 
 
 def silver_shipments_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Type, validate and enrich the newest day's batch into Silver shipments and read it back."""
     layout = rf.layout_for(spark, root)
     rf.refresh_silver_shipments(inputs.shipment_rows(spark, root), layout.silver("shipments"))
     return read_table_version(spark, layout.silver("shipments"))
@@ -383,6 +449,7 @@ def _report_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
 
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the three Gold tables from fresh Silver tables and report their row counts."""
     layout = rf.layout_for(spark, root)
     rf.refresh_silver_flights(inputs.snapshots(spark, root), layout.silver("flights"))
     rf.refresh_silver_shipments(inputs.shipment_rows(spark, root), layout.silver("shipments"))
@@ -391,6 +458,7 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh Gold and (re)create the logistics_gold views, reporting their row counts."""
     layout = rf.layout_for(spark, root)
     gold_refresh(spark, root)
     reports = rf.publish_views(spark, layout)
@@ -398,6 +466,7 @@ def publish_gold_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_to_views_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One run from the newest Bronze landings to the views, reporting every table's rows."""
     layout = rf.layout_for(spark, root)
     written = rf.bronze_to_views(spark, inputs.snapshots(spark, root), inputs.shipment_rows(spark, root), layout)
     return _report_frame(spark, [(layer, r.table, r.rows) for layer, r in written], "layer string, table_name string, rows bigint")
