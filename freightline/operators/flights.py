@@ -31,7 +31,9 @@ def parse_envelopes(snapshots: DataFrame) -> DataFrame:
     and NULL time and states. A missing or null ``time`` is 0.
     """
     parsed = snapshots.withColumn("_envelope", F.from_json("payload", ENVELOPE_SCHEMA, JSON_OPTIONS))
-    valid = F.col("_envelope").isNotNull() & F.col("_envelope._corrupt_record").isNull()
+    # The parser stops after the first complete object; text after it makes the payload invalid.
+    ends_as_object = F.regexp_like(F.substring(F.col("payload"), -256, 256), F.lit(r"\}\s*$"))
+    valid = F.col("_envelope").isNotNull() & F.col("_envelope._corrupt_record").isNull() & ends_as_object
     return parsed.withColumns(
         {
             "valid_json": valid,

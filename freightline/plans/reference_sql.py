@@ -403,8 +403,8 @@ SELECT origin_country, max(n) AS speeds,
   min(velocity_kmh) FILTER (WHERE k = (9 * n + 9) // 10) AS p90_speed_kmh
 FROM r GROUP BY origin_country"""
 AIRSPACE_DENSITY_GRID_SQL = FLIGHT_CTES + f"""
-SELECT CAST(CASE WHEN latitude >= 90 THEN 89 ELSE floor(latitude) END AS INTEGER) AS lat_cell,
-  CAST(CASE WHEN longitude >= 180 THEN 179 ELSE floor(longitude) END AS INTEGER) AS lon_cell,
+SELECT CAST(CASE WHEN latitude = 90 THEN 89 ELSE floor(latitude) END AS INTEGER) AS lat_cell,
+  CAST(CASE WHEN longitude = 180 THEN 179 ELSE floor(longitude) END AS INTEGER) AS lon_cell,
   count(*) AS observations, count(DISTINCT icao24) AS aircraft, count(DISTINCT path) AS snapshots,
   {mean2('sum(CAST(altitude_ft AS DECIMAL(20,4)))', 'count(*)')} AS avg_altitude_ft
 FROM history WHERE flight_status <> 'Landed' GROUP BY ALL"""

@@ -189,6 +189,8 @@ def test_quarantine_reasons(spark):
         ('{"time": 5, "states": [["a1", "X", "C", 1, 2, "n/a", 4.0]]}', 0, True, 5),
         ('{"time": 5, "states": [["a1", "X"', 0, False, None),
         ("[1, 2]", 0, False, None),
+        ('{"time": 5} trailing text', 0, False, None),
+        ('{"time": 5}\n\n', 0, True, 5),
         ("", 0, False, None),
     ],
 )
