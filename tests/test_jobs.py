@@ -168,3 +168,15 @@ def test_raw_file_readers_feed_the_same_pipeline(spark, tmp_path):
 
     listing = {r.path: r.bytes for r in store_listing(spark, str(tmp_path / "store")).collect()}
     assert set(listing) == {"shipments/batch/2026/05/02/f1.csv", "tracking/api/2026/05/02/10-15-00.json"}
+
+
+def test_takeoff_stream_with_late_files_equals_batch(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    snaps = inputs.snapshots(spark, root).select("path", "landed_at", "payload")
+    paths = sorted(r.path for r in snaps.select("path").collect())
+    drop, run, cp = str(tmp_path / "drop"), str(tmp_path / "run"), str(tmp_path / "cp")
+    # Newest snapshots first, then the older ones, as if those files landed late.
+    for group in (paths[len(paths) // 2:], paths[: len(paths) // 4], paths[len(paths) // 4: len(paths) // 2]):
+        snaps.filter(F.col("path").isin(group)).write.mode("append").parquet(drop)
+        jobs.run_to_end(jobs.start_takeoffs_landings(jobs.snapshot_landings(spark, drop), run, cp))
+    assert rows_equal(jobs.read_takeoffs_landings(spark, run).collect(), q.takeoffs_landings_per_country_day(spark, root).collect()) is None
