@@ -180,3 +180,23 @@ def test_takeoff_stream_with_late_files_equals_batch(spark, data_dir, tmp_path):
         snaps.filter(F.col("path").isin(group)).write.mode("append").parquet(drop)
         jobs.run_to_end(jobs.start_takeoffs_landings(jobs.snapshot_landings(spark, drop), run, cp))
     assert rows_equal(jobs.read_takeoffs_landings(spark, run).collect(), q.takeoffs_landings_per_country_day(spark, root).collect()) is None
+
+
+def test_position_merge_after_relanding_equals_batch(spark, data_dir, fresh_lake):
+    from freightline.operators import aircraft
+
+    root = f"{data_dir}/sf0.001"
+    snaps = inputs.snapshots(spark, root)
+    table = hist.IncrementalTable(spark, f"{fresh_lake}/h", "path", ["ingest_date", "ingest_time"], hist.FLIGHT_HISTORY_SCHEMA)
+    merge = hist.position_upsert(spark, f"{fresh_lake}/positions", table)
+    ordered = sorted(r.path for r in snaps.select("path").collect())
+    for p in ordered:
+        hist.update_flight_history(table, snaps.filter(F.col("path") == p))
+        merge.merge()
+    # The newest snapshot is landed again without states: its aircraft fall back to older rows.
+    newest = snaps.filter(F.col("path") == ordered[-1])
+    relanded = newest.withColumns({"landed_at": F.col("landed_at") + F.expr("INTERVAL 1 SECOND"), "payload": F.lit('{"time": 1, "states": []}')})
+    hist.update_flight_history(table, relanded)
+    assert merge.merge() == 1
+    expected = aircraft.aircraft_latest_position(table.read()).select(*aircraft.LATEST_POSITION_COLUMNS)
+    assert rows_equal(merge.read().collect(), expected.collect()) is None
