@@ -49,14 +49,19 @@ def heavy_hitter_routes(versions: DataFrame, min_share: float = 0.01) -> DataFra
     """Routes carrying at least ``min_share`` of shipments.
 
     Route counts are combined map-side, so they are exact at the cost of one small
-    aggregate; the total comes from a one-row aggregate joined by broadcast.
+    aggregate; a ROLLUP adds the grand total in the same pass over the input.
     """
     routed = versions.filter(F.col("origin").isNotNull() & F.col("destination").isNotNull())
-    counts = routed.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("est_shipments"))
-    total = routed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    g = routed.rollup(F.struct("origin", "destination").alias("route")).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("est_shipments")
+    )
+    total = g.filter(F.col("gid") == 1).select(F.col("est_shipments").alias("_n"), F.lit(1).alias("_k"))
+    counts = g.filter(F.col("gid") == 0).withColumn("_k", F.lit(1))
+    joined = counts.join(F.broadcast(total), "_k")
     hitters = joined.filter(F.col("est_shipments") >= F.lit(min_share) * F.col("_n"))
-    return hitters.select("origin", "destination", "est_shipments", (F.col("est_shipments") * 100.0 / F.col("_n")).alias("share_pct"))
+    return hitters.select(
+        "route.origin", "route.destination", "est_shipments", (F.col("est_shipments") * 100.0 / F.col("_n")).alias("share_pct")
+    )
 
 
 def stratified_sample(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

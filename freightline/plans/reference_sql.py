@@ -537,3 +537,5 @@ a AS (SELECT hour_utc, origin_country, count(*) AS airborne_observations FROM t
 SELECT origin_country, hour_utc, snapshots, airborne_observations,
   CAST((2 * CAST(airborne_observations AS HUGEINT) * 100 + snapshots) // (2 * snapshots) AS DOUBLE) / 100 AS avg_airborne
 FROM a JOIN h USING (hour_utc)"""
+UNREADABLE_SNAPSHOT_LANDINGS_SQL = FLIGHT_CTES + """
+SELECT path, landed_at FROM envelopes WHERE NOT valid_json"""
