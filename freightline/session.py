@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 LAKE_CONF = "freightline.lake.dir"
 # Bumped whenever the on-disk layout of the lake tables changes, so a new release
 # never reads tables written in an older layout.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "freightline") -> SparkSession:
