@@ -60,19 +60,18 @@ def counted_keys(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows over the cluster when the input has fewer partitions than cores.
+    """Hash-spread rows over the cluster when the input comes from fewer files than cores.
 
-    Parsing a payload is CPU-bound and row-local; a few large files with one row
-    group each would otherwise be parsed by a few tasks. When the input already has
-    enough splits nothing is shuffled.
+    Parsing a payload is CPU-bound and row-local; a few large files would otherwise
+    be parsed by a few tasks. The decision reads only the file listing, so nothing
+    runs early; with a real landing store (many files) nothing is shuffled.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
     except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input layout.
+        # Sessions without a SparkContext (Spark Connect) keep the input layout.
         return df
-    if splits >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores, *keys)
 
