@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from freightline.functions.common import array_length
 from freightline.operators import flights as fl
 from freightline.operators import gold
 from freightline.operators import shipments as sh
@@ -66,17 +67,24 @@ class Report:
 
 
 def refresh_silver_flights(snapshots: DataFrame, table_dir: str) -> Report:
-    """Decode the newest snapshot into Silver flights and overwrite the table atomically."""
+    """Decode the newest snapshot into Silver flights and overwrite the table atomically.
+
+    Raw, kept and rejected state counts and the payload's validity are observed
+    while the table is written, so the payload is parsed once.
+    """
     newest = bronze.newest_snapshot(snapshots).select("path", "payload")
-    counts = fl.state_counts(fl.parse_envelopes(newest)).select("path", "valid_json", "raw_states", "kept_states").collect()
-    if counts and not counts[0]["valid_json"]:
-        log.warning("newest snapshot %s is not valid JSON; Silver flights will be empty", counts[0]["path"])
-    obs = Observation("silver_flights")
-    silver = fl.silver_flights(newest).observe(obs, F.count(F.lit(1)).alias("rows"))
-    version = overwrite_table(silver, table_dir)
+    raw_obs, obs = Observation("raw_states"), Observation("silver_flights")
+    parsed = fl.parse_envelopes(newest).observe(
+        raw_obs,
+        F.coalesce(F.sum(F.when(F.col("valid_json"), F.coalesce(array_length(F.col("states")), F.lit(0)))), F.lit(0)).alias("raw"),
+        F.count_if(~F.col("valid_json")).alias("invalid"),
+    )
+    rows = fl.valid_flights(fl.decode_states(fl.explode_states(parsed))).select(*fl.SILVER_FLIGHT_COLUMNS)
+    version = overwrite_table(rows.observe(obs, F.count(F.lit(1)).alias("rows")), table_dir)
     written = read_table_version(snapshots.sparkSession, table_dir)
-    raw = int(counts[0]["raw_states"] or 0) if counts else 0
-    kept = int(obs.get["rows"])
+    raw, kept = int(raw_obs.get["raw"]), int(obs.get["rows"])
+    if raw_obs.get["invalid"]:
+        log.warning("the newest snapshot is not valid JSON; Silver flights is empty")
     report = Report("flights", kept, {"raw_states": raw, "kept": kept, "rejected": raw - kept}, written.columns)
     log.info("silver flights %s: %s", version, report)
     return report
