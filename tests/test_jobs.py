@@ -6,6 +6,7 @@ import pytest
 from compare import rows_equal
 from pyspark.sql import functions as F
 
+from freightline.operators import aircraft
 from freightline.operators import shipments as sh
 from freightline.plans import history as hist
 from freightline.plans import inputs
@@ -183,8 +184,6 @@ def test_takeoff_stream_with_late_files_equals_batch(spark, data_dir, tmp_path):
 
 
 def test_position_merge_after_relanding_equals_batch(spark, data_dir, fresh_lake):
-    from freightline.operators import aircraft
-
     root = f"{data_dir}/sf0.001"
     snaps = inputs.snapshots(spark, root)
     table = hist.IncrementalTable(spark, f"{fresh_lake}/h", "path", ["ingest_date", "ingest_time"], hist.FLIGHT_HISTORY_SCHEMA)
@@ -200,3 +199,27 @@ def test_position_merge_after_relanding_equals_batch(spark, data_dir, fresh_lake
     assert merge.merge() == 1
     expected = aircraft.aircraft_latest_position(table.read()).select(*aircraft.LATEST_POSITION_COLUMNS)
     assert rows_equal(merge.read().collect(), expected.collect()) is None
+
+
+def test_stream_recovers_from_a_batch_that_stopped_after_the_history_write(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    snaps = inputs.snapshots(spark, root).select("path", "landed_at", "payload")
+    run = str(tmp_path / "run")
+    d = jobs.latest_positions(spark, run)
+    # The history got the first landings but the merge after it never ran.
+    first = sorted(r.path for r in snaps.select("path").collect())[:2]
+    hist.update_flight_history(d.history, snaps.filter(F.col("path").isin(first)))
+    drop = str(tmp_path / "drop")
+    snaps.write.parquet(drop)
+    jobs.run_to_end(jobs.start_aircraft_latest_position(jobs.snapshot_landings(spark, drop), run, str(tmp_path / "cp")))
+    expected = aircraft.aircraft_latest_position(inputs.flight_history(spark, root)).select(*aircraft.LATEST_POSITION_COLUMNS)
+    assert rows_equal(d.read().collect(), expected.collect()) is None
+
+
+def test_uncommitted_version_is_never_read(spark, tmp_path):
+    table = str(tmp_path / "t")
+    overwrite_table(spark.range(3), table)
+    # A writer that died before its commit marker leaves a newer folder behind.
+    spark.range(100).write.parquet(f"{table}/v99999999999999999999-dead")
+    assert read_table_version(spark, table).count() == 3
+    assert len(committed_versions(spark, table)) == 1
