@@ -223,3 +223,21 @@ def test_uncommitted_version_is_never_read(spark, tmp_path):
     spark.range(100).write.parquet(f"{table}/v99999999999999999999-dead")
     assert read_table_version(spark, table).count() == 3
     assert len(committed_versions(spark, table)) == 1
+
+
+def test_takeoff_stream_handles_a_relanded_snapshot(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    snaps = inputs.snapshots(spark, root).select("path", "landed_at", "payload")
+    drop, run, cp = str(tmp_path / "drop"), str(tmp_path / "run"), str(tmp_path / "cp")
+    snaps.write.parquet(drop)
+    jobs.run_to_end(jobs.start_takeoffs_landings(jobs.snapshot_landings(spark, drop), run, cp))
+    middle = sorted(r.path for r in snaps.select("path").collect())[4]
+    again = snaps.filter(F.col("path") == middle).withColumns(
+        {"landed_at": F.col("landed_at") + F.expr("INTERVAL 1 MINUTE"), "payload": F.lit('{"time": 1, "states": []}')}
+    )
+    again.write.mode("append").parquet(drop)
+    jobs.run_to_end(jobs.start_takeoffs_landings(jobs.snapshot_landings(spark, drop), run, cp))
+    history = jobs.takeoffs_landings(spark, run).history.read()
+    expected = aircraft.takeoffs_landings_per_country_day(aircraft.flight_status_transitions(history))
+    assert rows_equal(jobs.read_takeoffs_landings(spark, run).collect(), expected.collect()) is None
+    assert history.filter(F.col("path") == middle).count() == 0
