@@ -297,6 +297,11 @@ def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
     return audit.snapshot_gaps(inputs.current_snapshots(spark, root))
 
 
+def snapshot_poll_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Landing delay after the poll per UTC hour of the poll: count, min, mean, max and late snapshots."""
+    return audit.snapshot_poll_latency(inputs.current_snapshots(spark, root))
+
+
 def landed_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Files, bytes and write times per landing day and kind of file in the store."""
     return audit.landed_file_manifest(inputs.bronze_files(spark, root))

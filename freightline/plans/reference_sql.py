@@ -539,3 +539,11 @@ SELECT origin_country, hour_utc, snapshots, airborne_observations,
 FROM a JOIN h USING (hour_utc)"""
 UNREADABLE_SNAPSHOT_LANDINGS_SQL = FLIGHT_CTES + """
 SELECT path, landed_at FROM envelopes WHERE NOT valid_json"""
+SNAPSHOT_POLL_LATENCY_SQL = FLIGHT_CTES + f""",
+t AS (SELECT CAST(floor(epoch(landed_at)) AS BIGINT) - snapshot_timestamp AS delay,
+        CAST((snapshot_timestamp % 86400) // 3600 AS INTEGER) AS hour_utc
+      FROM envelopes WHERE valid_json AND snapshot_timestamp > 0)
+SELECT hour_utc, count(*) AS snapshots, min(delay) AS min_delay_seconds,
+  {mean2('CAST(sum(delay) AS DECIMAL(20,0))', 'count(*)')} AS avg_delay_seconds,
+  max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay > 900) AS late_snapshots
+FROM t GROUP BY hour_utc"""
