@@ -44,3 +44,17 @@ def test_group_totals_add_up(spark, root):
     assert q.carrier_otd_all_days(spark, root).agg(F.sum("total_shipments")).first()[0] == versions
     mix = q.cost_category_mix_by_carrier(spark, root).agg(F.sum("total")).first()[0]
     assert mix == versions
+
+
+def test_partitioning_does_not_change_results(spark, data_dir):
+    from compare import rows_equal
+
+    from freightline.operators import aircraft, gold, trends
+
+    root = f"{data_dir}/sf0.001"
+    versions = inputs.shipment_versions(spark, root).cache()
+    history = inputs.flight_history(spark, root).cache()
+    for make in (gold.otd_by_carrier, gold.delay_by_route, trends.carrier_route_rollup, trends.rolling_7day_delay_rate_by_carrier):
+        assert rows_equal(make(versions.repartition(1)).collect(), make(versions.repartition(7, "carrier")).collect()) is None
+    for make in (gold.flight_summary, aircraft.flight_status_transitions, aircraft.exact_median_speed_by_country):
+        assert rows_equal(make(history.repartition(1)).collect(), make(history.repartition(9, "path")).collect()) is None
