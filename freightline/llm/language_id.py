@@ -167,3 +167,21 @@ def predict_language(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
     return docs.select("doc_id", "text", readable).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_readable(docs: DataFrame, model: ByteNetwork, least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` in a language that the model knows, with all columns.
+
+    Texts that are null or have no letter go, and those whose best language scores
+    under ``least_score``.
+    """
+    columns = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, max_bytes=1 << 20):
+            found = model.documents(*text_bytes(rows.column(columns.index("text"))))
+            good = (found.max(axis=1, initial=0) >= least_score) & rows.column(len(columns)).to_numpy(zero_copy_only=False).astype(bool)
+            yield rows.select(range(len(columns))).filter(pa.array(good))
+
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.select("*", readable.alias("has letters")).mapInArrow(run, docs.schema)

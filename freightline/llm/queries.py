@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, language_id, mixing, passage_quality, quality_rules, token_counts, token_files
+from freightline.llm import decontamination, language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_text, token_counts, token_files
 from freightline.llm.learning import held_out
 from freightline.llm.storage import share_code, work_folder
 
@@ -67,3 +67,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     found = language_id.predict_language(docs, language_id.train_language_model(docs))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word n-grams."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"), shingle=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    cut = repeated_text.remove_repeated_text(read(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
