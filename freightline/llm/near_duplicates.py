@@ -4,18 +4,18 @@ A set is a point: its n-grams are hashed into groups and counted. Two sets share
 most the sum of the smaller counts, and similar sets have points close together.
 
 1. The groups are cut into more bands than two similar sets can differ in, so such
-   sets have the same counts in one band at least. Documents with an equal band are
-   linked for now; this loses no similar pair.
-2. Within each provisional component, points are indexed in an R-tree. A search
-   leaves out boxes whose bound on the shared n-grams is too low, or that hold only
-   documents already connected to the one in question; what is left is verified on
-   the sets themselves.
-3. The verified links give the final components.
+   sets have the same counts in one band at least. Only documents with an equal band
+   are compared.
+2. Points with an equal band are indexed in an R-tree. A search leaves out boxes whose
+   bound on the shared n-grams is too low, or that hold only documents already
+   connected to the one in question. What is left links documents provisionally.
+3. Within each provisional component, the same search is verified on the sets
+   themselves, and the verified links give the final components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import Hasher, mix, runs, slices, text_bytes, words
-from freightline.llm.exchange import buckets, heads, split
+from freightline.llm.exchange import buckets, numbers, shared_keys, split
 from freightline.llm.storage import stored
 from freightline.operators.components import component_stars
 
 #: Set sizes that share one way to cut bands grow by this factor.
 CLASS_GROWTH = 1.4
-#: Pairs (band, document) that a task holds at once.
-HELD = 2_000_000
+#: Bands for each n-gram that two similar sets may differ in.
+SPARE_BANDS = 1.5
 #: N-grams of a component that one task indexes; larger components are done in pieces, each against each.
 PIECE = 4_000_000
 DIMENSIONS, LEAF = 64, 32
@@ -43,13 +43,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     sequence of words; a text without words has none.
     """
     found = words(data, offsets)
-    count = np.diff(found.first)
-    hashes, whole = runs(Hasher(data, fold=True).spans(found.start, found.end), found.first, size)
+    count, each = np.diff(found.first), Hasher(data, fold=True).spans(found.start, found.end)
+    hashes, whole = runs(each, found.first, size)
     text = np.searchsorted(found.first, whole, side="right") - 1
-    each = Hasher(data, fold=True).spans(found.start, found.end) if (short := np.flatnonzero((count > 0) & (count < size))).size else None
-    if each is not None:
-        only = [mix(np.array([hash((int(count[t]), *each[found.first[t] : found.first[t + 1]].tolist())) & 0xFFFFFFFFFFFFFFFF], np.uint64))[0] for t in short]
-        hashes, text = np.concatenate([hashes, np.array(only, np.uint64)]), np.concatenate([text, short])
+    short = np.flatnonzero((count > 0) & (count < size))
+    if len(short):
+        only = np.zeros(len(short), np.uint64)
+        for k in range(size - 1):
+            more = k < count[short]
+            only[more] = mix(only[more] + each[found.first[short[more]] + k] + np.uint64(k + 1))
+        hashes, text = np.concatenate([hashes, only]), np.concatenate([text, short])
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), bool)
@@ -61,9 +64,11 @@ def band_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     """Keys of all bands of all sets, and the set of each key.
 
     Sets of which one has m n-grams and the other no more differ in at most
-    2 m (1 - t) / (1 + t) of them, and each can change one band. The cut depends on the
-    class of the larger set's size, so a set also has the bands of a class that only
-    its larger partners are in.
+    d = 2 m (1 - t) / (1 + t) of them, and each can change one band. The cut depends on
+    the class of the larger set's size, so a set also has the bands of a class that only
+    its larger partners are in. Bands with less than two n-grams say little: they count
+    only between sets that both have no more than d other bands, since any other pair
+    has a fuller band in common.
     """
     size, t = np.diff(first), percent / 100
     keys, owners = [], []
@@ -71,21 +76,32 @@ def band_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     partners = np.ceil(np.log(np.maximum(size / t, 1)) / np.log(CLASS_GROWTH) - 1e-9).astype(np.int64)
     for c in np.unique(np.concatenate([classes[size > 0], partners[size > 0]])):
         sets = np.flatnonzero((size > 0) & (classes <= c) & (c <= partners))
-        bands = int(2 * CLASS_GROWTH ** float(c) * (1 - t) / (1 + t) + 1e-6) + 1
+        differ = int(2 * CLASS_GROWTH ** float(c) * (1 - t) / (1 + t) + 1e-6)
+        bands = int(np.ceil(SPARE_BANDS * differ)) + 1
         n = size[sets]
         at = np.repeat(first[sets] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         owner, h = np.repeat(np.arange(len(sets)), n), hashes[at]
-        # Counts of a band's groups, as a sum with a random weight for each group.
-        sums = np.zeros(len(sets) * bands, np.uint64)
         band = owner * bands + (h % np.uint64(bands)).astype(np.int64)
         order = np.argsort(band, kind="stable")
         edges = np.flatnonzero(np.diff(band[order], prepend=-1))
+        # Counts of a band's groups, as a sum with a random weight for each group.
+        sums = np.zeros(len(sets) * bands, np.uint64)
         sums[band[order][edges]] = np.add.reduceat(mix(h[order] >> np.uint64(24)), edges)
-        keys.append(mix(sums ^ mix(np.tile(np.arange(bands, dtype=np.uint64), len(sets)) << np.uint64(16) | np.uint64(c))))
-        owners.append(np.repeat(sets, bands))
+        full = np.bincount(band, minlength=len(sums)) >= 2
+        light = ~full & np.repeat(full.reshape(-1, bands).sum(axis=1) <= differ, bands)
+        place = np.tile(np.arange(bands, dtype=np.uint64), len(sets)) << np.uint64(16) | np.uint64(2 * c) + light
+        chosen = full | light
+        keys.append(mix(sums ^ mix(place))[chosen])
+        owners.append(np.repeat(sets, bands)[chosen])
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def count_points(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many n-grams of each set fall into each of DIMENSIONS groups."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.bincount(owner * DIMENSIONS + (hashes >> np.uint64(58)).astype(np.int64), minlength=(len(first) - 1) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.int32)
+
+
 class PointIndex:
     """An R-tree over count vectors: boxes of LEAF points, and boxes of boxes, each with its largest counts."""
 
@@ -137,76 +153,82 @@ class PointIndex:
                 yield from (start + np.flatnonzero(shared * (100 + percent) >= percent * (self.sizes[start:end] + size))).tolist()
 
 
-def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which chains of similar pairs connect."""
-    sizes = np.array([*map(len, sets)])
-    owner, every = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    points = np.bincount(owner * DIMENSIONS + (every >> np.uint64(58)).astype(np.int64), minlength=len(sets) * DIMENSIONS).reshape(-1, DIMENSIONS)
+def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Links that connect all points which chains of ``similar`` pairs connect; only pairs within the bound are asked for."""
     index = PointIndex(points, sizes)
-    labels, links = np.arange(len(sets)), []
-    for i, own in enumerate(index.order):
+    labels, links = np.arange(len(points)), []
+    for i, own in enumerate(index.order.tolist()):
         for j in index.search(index.points[i], int(sizes[own]), percent, i, labels):
-            if labels[i] != labels[j]:
-                other = index.order[j]
-                shared = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
-                if 100 * shared >= percent * (sizes[own] + sizes[other] - shared):
-                    links.append((int(own), int(other)))
-                    labels[labels == labels[j]] = labels[i]
+            other = int(index.order[j])
+            if labels[i] != labels[j] and similar(own, other):
+                links.append((own, other))
+                labels[labels == labels[j]] = labels[i]
     return links
 
 
-def _provisional_links(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's set size and digest; and links between documents with an equal band."""
-    parts = buckets(docs.sparkSession)
+def verified_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which chains of similar pairs connect."""
 
-    def row(part: int, keys: np.ndarray, ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict:
-        return {"part": part, "keys": keys.tobytes(), "ids": ids.tobytes(), "a": a.tobytes(), "b": b.tobytes()}
+    def similar(a: int, b: int) -> bool:
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        return 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
 
-    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "ids", "a", "b", "sets"))])
+    sizes = np.array([*map(len, sets)])
+    return connecting_links(count_points(np.concatenate(sets), np.append(0, np.cumsum(sizes))), sizes, percent, similar)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def flush() -> pa.RecordBatch:
-            keys, ids, head = heads(np.concatenate([k for k, _ in held]), np.concatenate([i for _, i in held]))
-            first = head == np.arange(len(head))
-            links = np.unique(np.stack([ids, ids[head]])[:, ids != ids[head]], axis=1)
-            chosen = split(keys[first], parts)
-            far = np.array_split(np.arange(links.shape[1]), parts)
-            return pa.RecordBatch.from_pylist([row(p, keys[first][c], ids[first][c], *links[:, far[p]]) for p, c in enumerate(chosen) if len(c) or len(far[p])], schema)
+def _set_table(docs: DataFrame, shingle: int) -> DataFrame:
+    """Per document: doc_id, n_shingles, a digest of the set, and its point."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
             hashes, first = shingle_sets(*text_bytes(rows.column("text")), shingle)
             size, sums = np.diff(first), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
-            digest = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64))
-            yield pa.RecordBatch.from_pylist([{"part": -1, "sets": np.stack([ids, size, digest.view(np.int64)], axis=1).tobytes()}], schema)
-            keys, owner = band_keys(hashes, first, percent)
-            if len(keys):
-                held.append((keys, ids[owner]))
-            if sum(len(k) for k, _ in held) >= HELD:
-                yield flush()
-                held.clear()
-        if held:
-            yield flush()
-
-    packed = stored(docs.mapInArrow(pack, "part int, keys binary, ids binary, a binary, b binary, sets binary"), "bands")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch.column("sets").to_pylist():
-                table = np.frombuffer(value, np.int64).reshape(-1, 3)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, table.T)], ["doc_id", "n_shingles", "digest"])
+            digest = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
+            points = pa.array([p.tobytes() for p in count_points(hashes, first)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(size), pa.array(digest), points], ["doc_id", "n_shingles", "digest", "point"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest long, point binary")
+
 
-    def meet(table: pa.Table) -> pa.Table:
-        a, b, keys, ids = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()]) for c, kind in (("a", np.int64), ("b", np.int64), ("keys", np.uint64), ("ids", np.int64)))
-        _, ids, head = heads(keys, ids)
-        links = np.concatenate([np.stack([a, b]), np.stack([ids, ids[head]])[:, ids != ids[head]]], axis=1)
-        links = np.unique(links, axis=1)
-        return pa.table({"a": links[0], "b": links[1]})
+def _provisional_links(found: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that have a key in common and points close enough, given (id, keys, n_shingles, point)."""
+    parts = buckets(found.sparkSession)
+    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("keys", "ids", "sizes", "points", "rows"))])
 
-    sets = packed.where("part = -1").select("sets").mapInArrow(unpack, "doc_id long, n_shingles long, digest long")
-    return sets, packed.where("part >= 0").drop("sets").groupBy("part").applyInArrow(meet, "a long, b long")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.frombuffer(b"".join(k), np.uint64) for k in batch.column("keys").to_pylist()]
+            owner, every = np.repeat(np.arange(len(keys)), [*map(len, keys)]), np.concatenate([np.zeros(0, np.uint64), *keys])
+            ids, sizes = batch.column("id").to_numpy(), batch.column("n_shingles").to_numpy()
+            points, out = np.frombuffer(b"".join(batch.column("point").to_pylist()), np.int32).reshape(-1, DIMENSIONS), []
+            for p, chosen in enumerate(split(mix(every), parts)):
+                if len(chosen):
+                    rows, which = np.unique(owner[chosen], return_inverse=True)
+                    out.append({"part": p, "keys": every[chosen].tobytes(), "rows": which.tobytes(), "ids": ids[rows].tobytes(), "sizes": sizes[rows].tobytes(), "points": points[rows].tobytes()})
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    def link(table: pa.Table) -> pa.Table:
+        before = np.cumsum([0, *(len(x) // 8 for x in table["ids"].to_pylist())])
+        rows = np.concatenate([np.frombuffer(x, np.int64) + b for x, b in zip(table["rows"].to_pylist(), before)])
+        keys, ids, sizes = numbers(table, "keys", np.uint64), numbers(table, "ids", np.int64), numbers(table, "sizes", np.int64)
+        points = numbers(table, "points", np.int32).reshape(-1, DIMENSIONS)
+        order = np.argsort(keys, kind="stable")
+        begin = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        size = np.diff(np.append(begin, len(keys)))
+        # Most keys belong to two documents: these pairs are done side by side.
+        a, b = rows[order[begin[size == 2]]], rows[order[begin[size == 2] + 1]]
+        close = np.minimum(points[a], points[b]).sum(axis=1) * (100 + percent) >= percent * (sizes[a] + sizes[b])
+        links = [np.stack([ids[a[close]], ids[b[close]]], axis=1)]
+        for at, n in zip(begin[size > 2], size[size > 2]):
+            group = rows[order[at : at + n]]
+            made = connecting_links(points[group], sizes[group], percent, lambda a, b: True)
+            links.append(ids[group[np.array(made, np.int64).reshape(-1, 2)]])
+        links = np.unique(np.concatenate(links), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    packed = found.mapInArrow(pack, "part int, keys binary, ids binary, sizes binary, points binary, rows binary")
+    return packed.groupBy("part").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -219,14 +241,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     that any of them belongs to.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    sets, provisional = _provisional_links(docs, shingle, percent)
-    sets = stored(sets, "sets")
+    sets = stored(_set_table(docs, shingle), "sets")
     # Equal sets are one point from here on: that of the smallest id.
-    points = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("point"))
-    member = sets.where("n_shingles > 0").join(points, ["digest", "n_shingles"]).select("doc_id", "n_shingles", "point").distinct()
-    member = stored(member, "members")
-    rough = component_stars(provisional.unionByName(member.where("doc_id != point").select(F.col("doc_id").alias("a"), F.col("point").alias("b"))))
-    located = member.where("doc_id = point").join(rough, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("rough"))
+    firsts = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
+    member = stored(sets.where("n_shingles > 0").join(firsts, ["digest", "n_shingles"]).select("doc_id", "n_shingles", "first", F.when(F.col("doc_id") == F.col("first"), F.col("point")).alias("point")), "members")
+    one = member.where("doc_id = first").dropDuplicates(["doc_id"])
+    keys = shared_keys(docs, lambda data, offsets: band_keys(*shingle_sets(data, offsets, shingle), percent))
+    provisional = _provisional_links(keys.join(one, F.col("id") == F.col("doc_id")).select("id", "keys", "n_shingles", "point"), percent)
+    located = one.join(component_stars(provisional), F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("rough"))
     groups = located.groupBy("rough").agg(F.count(F.lit(1)).alias("points"), F.ceil(F.sum("n_shingles") / PIECE).cast("int").alias("pieces")).where("points > 1")
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
     each = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.struct(F.least(piece, other).alias("one"), F.greatest(piece, other).alias("two")))
@@ -247,12 +269,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         ids, rough, hashes, out = table["doc_id"].to_numpy(), table["rough"].to_numpy(), table["hashes"], []
         order = np.lexsort((ids, rough))
         for rows in np.split(order, np.flatnonzero(np.diff(rough[order])) + 1):
-            out += [(int(ids[rows[a]]), int(ids[rows[b]])) for a, b in similar_links([np.frombuffer(hashes[int(r)].as_py(), np.uint64) for r in rows], percent)]
+            out += [(int(ids[rows[a]]), int(ids[rows[b]])) for a, b in verified_links([np.frombuffer(hashes[int(r)].as_py(), np.uint64) for r in rows], percent)]
         return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
     links = chosen.select("doc_id", "rough", "work", (F.col("pieces") > 1).alias("large"), F.explode("each").alias("pair"), "hashes").groupBy("large", "work", "pair").applyInArrow(link, "a long, b long")
     final = component_stars(links)
-    found = member.join(final, F.col("point") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "point").alias("component_id"))
+    found = member.join(final, F.col("first") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return found.unionByName(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 

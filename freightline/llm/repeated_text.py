@@ -25,16 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import Hasher, mix, slices, text_bytes
-from freightline.llm.exchange import buckets, heads, split
+from freightline.llm.exchange import by_document, buckets, numbers, shared_keys, split
 
 LENGTH = 50
-MARKER = 16
+MARKER = 30
 #: Windows that a stretch covers at most.
-COVERED = 128
-#: Markers, and bytes of stretches, that a task holds before it passes them on.
-HELD, HELD_BYTES = 2_000_000, 16 << 20
+COVERED = 24
+#: Bytes of stretches that a task holds before it passes them on.
+HELD_BYTES = 16 << 20
 #: Stretches sorted at once, but for more that share one marker.
-SORTED = 60_000
+SORTED = 4_000
 
 
 def marked_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +72,8 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, end: np.ndarray, depth: i
     begin. Sorting it stably gives the order of all suffixes one byte longer.
     """
     count = len(start)
-    string, begin = np.arange(count), end.copy()
+    start, end = start.astype(np.int32), end.astype(np.int32)
+    string, begin = np.arange(count, dtype=np.int32), end.copy()
     common, fresh = np.zeros(count, np.uint8), np.ones(count, bool)
     before = np.where(end > start, data[end - 1].astype(np.uint16) + 1, 0).astype(np.uint16)
     first_column = before.copy()
@@ -96,7 +97,7 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, end: np.ndarray, depth: i
         put = count + np.flatnonzero(new)
         source = order[new]
         merged = []
-        for values, added, empty in ((string, string[source], np.arange(count)), (begin, begin[source] - 1, end), (before, None, first_column)):
+        for values, added, empty in ((string, string[source], np.arange(count, dtype=np.int32)), (begin, begin[source] - 1, end), (before, None, first_column)):
             out = np.empty(size, values.dtype)
             out[:count], out[old] = empty, values[count:]
             if added is None:
@@ -120,59 +121,6 @@ def earliest_holders(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc:
     return string[found], begin[found]
 
 
-def _rows(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[column].to_pylist() if x)])
-
-
-def _by_document(ids: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    order = np.argsort(ids, kind="stable")
-    cuts = np.flatnonzero(np.diff(ids[order])) + 1
-    if len(ids):
-        yield from zip(ids[order][np.append(0, cuts)].tolist(), zip(*(np.split(v[order], cuts) for v in values)))
-
-
-def _shared_markers(docs: DataFrame, parts: int) -> DataFrame:
-    """Rows (doc_id, markers): markers of a document that another one has too."""
-    schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("markers", "ids", "many", "known", "owners"))])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            markers, ids, head = heads(np.concatenate([m for m, _ in held]), np.concatenate([i for _, i in held]))
-            once = np.append(True, (markers[1:] != markers[:-1]) | (ids[1:] != ids[:-1]))
-            markers, ids = markers[once], ids[once]
-            head = np.append(True, markers[1:] != markers[:-1])
-            size = np.diff(np.append(np.flatnonzero(head), len(head)))
-            known = np.flatnonzero(np.repeat(size > 1, size))
-            far = np.array_split(known, parts)
-            one_marker, one_id, many = markers[head], ids[head], (size > 1).astype(np.uint8)
-            chosen = split(mix(one_marker), parts)
-            return pa.RecordBatch.from_pylist([{"part": p, "markers": one_marker[c].tobytes(), "ids": one_id[c].tobytes(), "many": many[c].tobytes(), "known": markers[far[p]].tobytes(), "owners": ids[far[p]].tobytes()} for p, c in enumerate(chosen)], schema)
-
-        for rows in slices(batches):
-            markers, text, _, _ = marked_runs(*text_bytes(rows.column("text")))
-            held.append((markers, rows.column("doc_id").to_numpy(zero_copy_only=False)[text]))
-            if sum(len(m) for m, _ in held) >= HELD:
-                yield flush()
-                held.clear()
-        if sum(len(m) for m, _ in held):
-            yield flush()
-
-    def meet(table: pa.Table) -> pa.Table:
-        markers, ids, head = _rows(table, "markers", np.uint64), _rows(table, "ids", np.int64), None
-        order = np.argsort(markers, kind="stable")
-        many, markers, ids = _rows(table, "many", np.uint8)[order], markers[order], ids[order]
-        head = np.flatnonzero(np.append(True, markers[1:] != markers[:-1])[: len(markers)])
-        size = np.diff(np.append(head, len(markers)))
-        shared = np.repeat((size > 1) | (np.maximum.reduceat(many, head) > 0), size) if len(head) else np.zeros(0, bool)
-        found = list(_by_document(np.concatenate([ids[shared], _rows(table, "owners", np.int64)]), np.concatenate([markers[shared], _rows(table, "known", np.uint64)])))
-        return pa.table({"id": pa.array([d for d, _ in found], pa.int64()), "markers": pa.array([m.tobytes() for _, (m,) in found], pa.binary())})
-
-    packed = docs.mapInArrow(pack, "part int, markers binary, ids binary, many binary, known binary, owners binary")
-    return packed.groupBy("part").applyInArrow(meet, "id long, markers binary").groupBy("id").agg(F.collect_list("markers").alias("markers"))
-
-
 class _Stretches:
     """Stretches of text with their marker, document and place; equal ones are kept for the smallest document only."""
 
@@ -233,8 +181,8 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         unpress = zstandard.ZstdDecompressor()
         data = np.frombuffer(b"".join(unpress.decompress(x) for x in table["data"].to_pylist()), np.uint8)
-        every, removed = _Stretches(_rows(table, "markers", np.uint64), *(_rows(table, c, np.int64) for c in columns[1:]), data).settle()
-        spans = [_rows(table, "removed", np.int64).reshape(-1, 3).T, removed]
+        every, removed = _Stretches(numbers(table, "markers", np.uint64), *(numbers(table, c, np.int64) for c in columns[1:]), data).settle()
+        spans = [numbers(table, "removed", np.int64).reshape(-1, 3).T, removed]
         order = np.argsort(every.markers, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(every.markers[order])) + 1)
         batch: list[np.ndarray] = []
@@ -250,7 +198,7 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
                 batch = []
         ids, start, end = np.concatenate(spans, axis=1)
         order = np.lexsort((start, ids))
-        found = [(d, np.stack(_joined(a, b), axis=1)) for d, (a, b) in _by_document(ids[order], start[order], end[order])]
+        found = [(d, np.stack(_joined(a, b), axis=1)) for d, (a, b) in by_document(ids[order], start[order], end[order])]
         return pa.table({"id": pa.array([d for d, _ in found], pa.int64()), "spans": pa.array([s.tobytes() for _, s in found], pa.binary())})
 
     packed = marked.mapInArrow(pack, "part int, markers binary, ids binary, starts binary, sizes binary, data binary, removed binary")
@@ -275,7 +223,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     docs, parts = docs.select(F.col("doc_id").cast("long"), "text"), buckets(docs.sparkSession)
     named = docs.where("doc_id IS NOT NULL")
-    spans = _repeated_spans(named.join(_shared_markers(named, parts), F.col("doc_id") == F.col("id")).select("doc_id", "text", "markers"), parts)
+    marked = named.join(shared_keys(named, lambda data, offsets: marked_runs(data, offsets)[:2]), F.col("doc_id") == F.col("id"))
+    spans = _repeated_spans(marked.select("doc_id", "text", F.col("keys").alias("markers")), parts)
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,4 +241,6 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                 out.append({"doc_id": doc, "n_bytes": len(text), "spans": [{"start": a, "end": b} for a, b in runs], "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    return docs.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    nameless = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast("array<binary>"))
+    # The texts are dealt out by doc_id as before, so Spark uses that exchange again.
+    return named.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").unionByName(nameless).mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
