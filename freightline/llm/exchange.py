@@ -46,6 +46,15 @@ def numbers(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[column].to_pylist() if x)])
 
 
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes first, then all second ones, and so on: small or sorted values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def by_document(ids: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
     """Each document with its part of the values."""
     order = np.argsort(ids, kind="stable")
@@ -75,7 +84,7 @@ def shared_keys(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
             size = np.diff(np.append(np.flatnonzero(head), len(head)))
             known = np.array_split(np.flatnonzero(np.repeat(size > 1, size)), parts)
             one, its, many = keys[head], ids[head], (size > 1).astype(np.uint8)
-            return pa.RecordBatch.from_pylist([{"part": p, "keys": one[c].tobytes(), "ids": its[c].tobytes(), "many": many[c].tobytes(), "known": keys[known[p]].tobytes(), "owners": ids[known[p]].tobytes()} for p, c in enumerate(split(mix(one), parts))], schema)
+            return pa.RecordBatch.from_pylist([{"part": p, "keys": planes(one[c]), "ids": planes(its[c]), "many": many[c].tobytes(), "known": planes(keys[known[p]]), "owners": planes(ids[known[p]])} for p, c in enumerate(split(mix(one), parts))], schema)
 
         for rows in slices(batches):
             keys, text = find(*text_bytes(rows.column("text")))
@@ -87,13 +96,13 @@ def shared_keys(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, ids = numbers(table, "keys", np.uint64), numbers(table, "ids", np.int64)
+        keys, ids, known, owners = (np.concatenate([from_planes(x, kind) for x in table[c].to_pylist()]) for c, kind in (("keys", np.uint64), ("ids", np.int64), ("known", np.uint64), ("owners", np.int64)))
         order = np.argsort(keys, kind="stable")
         many, keys, ids = numbers(table, "many", np.uint8)[order], keys[order], ids[order]
         head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
         size = np.diff(np.append(head, len(keys)))
         shared = np.repeat((size > 1) | (np.maximum.reduceat(many, head) > 0), size) if len(head) else np.zeros(0, bool)
-        found = list(by_document(np.concatenate([ids[shared], numbers(table, "owners", np.int64)]), np.concatenate([keys[shared], numbers(table, "known", np.uint64)])))
+        found = list(by_document(np.concatenate([ids[shared], owners]), np.concatenate([keys[shared], known])))
         return pa.table({"id": pa.array([d for d, _ in found], pa.int64()), "keys": pa.array([k.tobytes() for _, (k,) in found], pa.binary())})
 
     packed = docs.mapInArrow(pack, "part int, keys binary, ids binary, many binary, known binary, owners binary")

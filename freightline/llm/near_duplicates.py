@@ -177,12 +177,16 @@ def verified_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return connecting_links(count_points(np.concatenate(sets), np.append(0, np.cumsum(sizes))), sizes, percent, similar)
 
 
-def _set_table(docs: DataFrame, shingle: int) -> DataFrame:
+#: Finds the sets of a byte array's texts: distinct hashes sorted by text and hash, and where each text's begin.
+FindSets = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def _set_table(docs: DataFrame, find: FindSets) -> DataFrame:
     """Per document: doc_id, n_shingles, a digest of the set, and its point."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            hashes, first = shingle_sets(*text_bytes(rows.column("text")), shingle)
+            hashes, first = find(*text_bytes(rows.column("text")))
             size, sums = np.diff(first), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
             digest = mix(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
             points = pa.array([p.tobytes() for p in count_points(hashes, first)], pa.binary())
@@ -231,22 +235,19 @@ def _provisional_links(found: DataFrame, percent: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Per document of ``docs`` (doc_id integer, text): doc_id, n_shingles, component_id.
+def compared_sets(docs: DataFrame, find: FindSets, keys_of: FindSets, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets, members of equal sets, and the sets that need comparing.
 
-    Documents link when their sets of ``shingle``-word n-grams have a Jaccard similarity
-    of ``percent`` / 100 or more. component_id is the smallest doc_id that links reach. A
-    null text, or one without words, has an empty set and links with nothing. Rows with
-    a null id are left out; rows that share an id give one row each, in the component
-    that any of them belongs to.
+    ``keys_of`` gives the keys of sets; similar sets must have one in common. The last
+    table has a row (doc_id, rough, hashes) for each task (large, work, pair) that a set
+    takes part in; sets of one provisional component ``rough`` meet in a task.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    sets = stored(_set_table(docs, shingle), "sets")
+    sets = stored(_set_table(docs, find), "sets")
     # Equal sets are one point from here on: that of the smallest id.
     firsts = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     member = stored(sets.where("n_shingles > 0").join(firsts, ["digest", "n_shingles"]).select("doc_id", "n_shingles", "first", F.when(F.col("doc_id") == F.col("first"), F.col("point")).alias("point")), "members")
     one = member.where("doc_id = first").dropDuplicates(["doc_id"])
-    keys = shared_keys(docs, lambda data, offsets: band_keys(*shingle_sets(data, offsets, shingle), percent))
+    keys = shared_keys(docs, lambda data, offsets: keys_of(*find(data, offsets)))
     provisional = _provisional_links(keys.join(one, F.col("id") == F.col("doc_id")).select("id", "keys", "n_shingles", "point"), percent)
     located = one.join(component_stars(provisional), F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("rough"))
     groups = located.groupBy("rough").agg(F.count(F.lit(1)).alias("points"), F.ceil(F.sum("n_shingles") / PIECE).cast("int").alias("pieces")).where("points > 1")
@@ -258,13 +259,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            hashes, first = shingle_sets(*text_bytes(rows.column("text")), shingle)
+            hashes, first = find(*text_bytes(rows.column("text")))
             made = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "rough", "pieces", "work", "each")), made], ["doc_id", "rough", "pieces", "work", "each", "hashes"])
 
     kinds = "doc_id long, rough long, pieces int, work long, each array<struct<one: int, two: int>>, hashes binary"
     chosen = docs.join(tasks, "doc_id").select("doc_id", "text", "rough", "pieces", "work", "each").mapInArrow(as_sets, kinds)
 
+    return sets, member, chosen.select("doc_id", "rough", "work", (F.col("pieces") > 1).alias("large"), F.explode("each").alias("pair"), "hashes")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Per document of ``docs`` (doc_id integer, text): doc_id, n_shingles, component_id.
+
+    Documents link when their sets of ``shingle``-word n-grams have a Jaccard similarity
+    of ``percent`` / 100 or more. component_id is the smallest doc_id that links reach. A
+    null text, or one without words, has an empty set and links with nothing. Rows with
+    a null id are left out; rows that share an id give one row each, in the component
+    that any of them belongs to.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    sets, member, chosen = compared_sets(docs, lambda data, offsets: shingle_sets(data, offsets, shingle), lambda hashes, first: band_keys(hashes, first, percent), percent)
+
     def link(table: pa.Table) -> pa.Table:
         ids, rough, hashes, out = table["doc_id"].to_numpy(), table["rough"].to_numpy(), table["hashes"], []
         order = np.lexsort((ids, rough))
@@ -272,7 +288,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             out += [(int(ids[rows[a]]), int(ids[rows[b]])) for a, b in verified_links([np.frombuffer(hashes[int(r)].as_py(), np.uint64) for r in rows], percent)]
         return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
-    links = chosen.select("doc_id", "rough", "work", (F.col("pieces") > 1).alias("large"), F.explode("each").alias("pair"), "hashes").groupBy("large", "work", "pair").applyInArrow(link, "a long, b long")
+    links = chosen.groupBy("large", "work", "pair").applyInArrow(link, "a long, b long")
     final = component_stars(links)
     found = member.join(final, F.col("first") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return found.unionByName(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

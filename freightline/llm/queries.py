@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_text, token_counts, token_files
+from freightline.llm import decontamination, language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_lines, repeated_text, token_counts, token_files
 from freightline.llm.learning import held_out
 from freightline.llm.storage import share_code, work_folder
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = repeated_text.remove_repeated_text(read(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without lines that are like an earlier line of the corpus."""
+    return repeated_lines.without_repeated_lines(read(spark, root, "documents"))

@@ -23,9 +23,10 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from freightline.llm.arrays import Hasher, mix, slices, text_bytes
-from freightline.llm.exchange import by_document, buckets, numbers, shared_keys, split
+from freightline.llm.exchange import by_document, buckets, from_planes, planes, shared_keys, split
 
 LENGTH = 50
 MARKER = 30
@@ -67,48 +68,44 @@ def sort_suffixes(data: np.ndarray, start: np.ndarray, end: np.ndarray, depth: i
     """Sort all suffixes of the strings data[start:end], column by column.
 
     Returns string, begin (in data) and common prefix with the suffix before (up to
-    ``depth``) for each suffix in order. The sequence ``before`` is the collection's
+    ``depth``) for each suffix in order. Strings follow each other in data. The sequence ``before`` is the collection's
     Burrows-Wheeler transform: the byte in front of each suffix, or 0 at a string's
     begin. Sorting it stably gives the order of all suffixes one byte longer.
     """
     count = len(start)
+    first = np.zeros(len(data) + 1, bool)
+    first[start[end > start]] = True
     start, end = start.astype(np.int32), end.astype(np.int32)
-    string, begin = np.arange(count, dtype=np.int32), end.copy()
-    common, fresh = np.zeros(count, np.uint8), np.ones(count, bool)
-    before = np.where(end > start, data[end - 1].astype(np.uint16) + 1, 0).astype(np.uint16)
-    first_column = before.copy()
+    begin, common, fresh = end.copy(), np.zeros(count, np.uint8), np.ones(count, bool)
+    follow = np.append(data, 0).astype(np.uint8) + np.uint8(1)  # no byte of UTF-8 text is 255
+    before = np.where(end > start, follow[end - 1], 0).astype(np.uint8)
+    last_column = before.copy()
     while fresh.any():
         order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0) :]
         symbol, new = before[order], fresh[order]
         size = count + len(order)
-        longer_common = np.zeros(size + 1, np.uint8)
-        old = count + np.flatnonzero(~new)
+        old, put = count + np.flatnonzero(~new), count + np.flatnonzero(new)
+        longer_common = np.zeros(size, np.uint8)
         longer_common[old] = common[count:]
         # Common prefixes change where a new suffix comes in: at itself and right after.
         joint = np.flatnonzero(new | np.append(False, new[:-1]))
-        same = joint[(joint > 0) & (symbol[joint] == symbol[joint - 1])]
         longer_common[count + joint] = 0
+        same = joint[(joint > 0) & (symbol[joint] == symbol[joint - 1])]
         if len(same):
             left, right = order[same - 1] + 1, order[same] + 1
             down = np.argsort(-left, kind="stable")  # so that reduceat reads each range only
-            bounds = np.stack([left[down], right[down]], axis=1).ravel()
-            shared = np.minimum.reduceat(np.append(common, 0), bounds)[::2]
+            shared = np.minimum.reduceat(np.append(common, 0), np.stack([left[down], right[down]], axis=1).ravel())[::2]
             longer_common[count + same[down]] = np.minimum(shared + 1, depth)
-        put = count + np.flatnonzero(new)
-        source = order[new]
-        merged = []
-        for values, added, empty in ((string, string[source], np.arange(count, dtype=np.int32)), (begin, begin[source] - 1, end), (before, None, first_column)):
-            out = np.empty(size, values.dtype)
-            out[:count], out[old] = empty, values[count:]
-            if added is None:
-                at, own = merged[1][put], merged[0][put]
-                added = np.where(at > start[own], data[at - 1].astype(np.uint16) + 1, 0)
-            out[put] = added
-            merged.append(out)
-        string, begin, before = merged
-        common = longer_common[:-1]
+        at = begin[order[put - count]] - 1
+        longer_begin, longer_before = np.empty(size, np.int32), np.empty(size, np.uint8)
+        longer_begin[:count], longer_begin[old], longer_begin[put] = end, begin[count:], at
+        longer_before[:count], longer_before[old] = last_column, before[count:]
+        longer_before[put] = np.where(first[at], 0, follow[at - 1])
+        begin, before, common = longer_begin, longer_before, longer_common
         fresh = np.zeros(size, bool)
         fresh[put] = before[put] > 0
+    string = np.searchsorted(end, begin, side="right")
+    string[:count] = np.arange(count)
     return string, begin, common
 
 
@@ -160,7 +157,7 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
             far, out, press = np.array_split(np.arange(removed.shape[1]), parts), [], zstandard.ZstdCompressor(level=1)
             for p, rows in enumerate(split(mix(left.markers), parts)):
                 one = left.take(rows)
-                out.append({"part": p, **{c: getattr(one, c).tobytes() for c in columns}, "data": press.compress(one.data.tobytes()), "removed": removed[:, far[p]].T.tobytes()})
+                out.append({"part": p, **{c: planes(getattr(one, c)) for c in columns}, "data": press.compress(one.data.tobytes()), "removed": planes(removed[:, far[p]].ravel())})
             return pa.RecordBatch.from_pylist(out, schema)
 
         for rows in slices(batches):
@@ -181,8 +178,8 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         unpress = zstandard.ZstdDecompressor()
         data = np.frombuffer(b"".join(unpress.decompress(x) for x in table["data"].to_pylist()), np.uint8)
-        every, removed = _Stretches(numbers(table, "markers", np.uint64), *(numbers(table, c, np.int64) for c in columns[1:]), data).settle()
-        spans = [numbers(table, "removed", np.int64).reshape(-1, 3).T, removed]
+        every, removed = _Stretches(*(np.concatenate([from_planes(x, np.uint64 if c == "markers" else np.int64) for x in table[c].to_pylist()]) for c in columns), data).settle()
+        spans = [*(from_planes(x, np.int64).reshape(3, -1) for x in table["removed"].to_pylist()), removed]
         order = np.argsort(every.markers, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(every.markers[order])) + 1)
         batch: list[np.ndarray] = []
@@ -221,7 +218,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     which may begin or end within a character. Null counts as empty. doc_id is unique;
     rows with a null id keep all their text.
     """
-    docs, parts = docs.select(F.col("doc_id").cast("long"), "text"), buckets(docs.sparkSession)
+    parts = buckets(docs.sparkSession)
+    docs = docs.select("doc_id" if docs.schema["doc_id"].dataType == LongType() else F.col("doc_id").cast("long"), "text")
     named = docs.where("doc_id IS NOT NULL")
     marked = named.join(shared_keys(named, lambda data, offsets: marked_runs(data, offsets)[:2]), F.col("doc_id") == F.col("id"))
     spans = _repeated_spans(marked.select("doc_id", "text", F.col("keys").alias("markers")), parts)
