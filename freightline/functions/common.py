@@ -41,8 +41,8 @@ def money_mean(total: Column, n: Column) -> Column:
 
 
 def as_money(col: Column) -> Column:
-    """Exact decimal value of a double that came from decimal text (shortest representation)."""
-    return col.cast(MONEY_DECIMAL)
+    """Exact decimal value of a double that came from decimal text (shortest representation); NULL if too large."""
+    return col.try_cast(MONEY_DECIMAL)
 
 
 def utc_date(ts: Column) -> Column:
@@ -51,8 +51,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def epoch_to_utc_string(epoch_seconds: Column) -> Column:
-    """Format epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone."""
-    ntz = F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Format epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone; NULL outside years 1 to 9999."""
+    known = F.when(epoch_seconds.between(-62135596800, 253402300799), epoch_seconds)
+    ntz = F.timestamp_add("SECOND", known, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return ntz.cast("string")
 
 

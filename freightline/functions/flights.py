@@ -9,8 +9,10 @@ from freightline.functions.common import epoch_to_utc_string, round2
 
 # Envelope of one snapshot payload. ``time`` is read as text so that an odd token
 # never marks a well-formed document as corrupt; states keep every field as text.
-ENVELOPE_SCHEMA = "time STRING, states ARRAY<ARRAY<STRING>>, _corrupt_record STRING"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+ENVELOPE_SCHEMA = "ARRAY<STRUCT<time: STRING, states: ARRAY<ARRAY<STRING>>>>"
+
+# A number as JSON writes it: no names such as NaN, no type suffixes.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 # Positions in a state vector (index 3 is time_position, 12 the sensor list, 15 spi, 16 source).
 STATE_POSITIONS = {
@@ -59,12 +61,14 @@ def clean_callsign(c: Column) -> Column:
 
 def nonzero_double(c: Column, zero_as_null: bool = True) -> Column:
     """Number text as a double; non-numbers, and zero when ``zero_as_null``, give NULL."""
-    d = c.try_cast("double")
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.nullif(d, F.lit(0.0)) if zero_as_null else d
 
 
 def to_long(c: Column) -> Column:
-    return c.try_cast("bigint")
+    """Whole-number text as a bigint, also when written as 5.0; anything else gives NULL."""
+    d = nonzero_double(c, zero_as_null=False)
+    return F.coalesce(c.try_cast("bigint"), F.when(d == F.rint(d), d.try_cast("bigint")))
 
 
 def to_flag(c: Column) -> Column:

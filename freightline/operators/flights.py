@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from freightline.functions.common import array_length
 from freightline.functions.flights import (
     ENVELOPE_SCHEMA,
-    JSON_OPTIONS,
     SILVER_FLIGHT_COLUMNS,
     decoded_state_columns,
     field,
     nonzero_double,
+    to_long,
 )
 
 HISTORY_FLIGHT_COLUMNS = ["path", "snapshot_timestamp", "state_index"] + SILVER_FLIGHT_COLUMNS
@@ -30,15 +30,15 @@ def parse_envelopes(snapshots: DataFrame) -> DataFrame:
     An invalid payload (not a JSON object, cut short, empty) has ``valid_json`` false
     and NULL time and states. A missing or null ``time`` is 0.
     """
-    parsed = snapshots.withColumn("_envelope", F.from_json("payload", ENVELOPE_SCHEMA, JSON_OPTIONS))
-    # The parser stops after the first complete object; text after it makes the payload invalid.
-    ends_as_object = F.regexp_like(F.substring(F.col("payload"), -256, 256), F.lit(r"\}\s*$"))
-    valid = F.col("_envelope").isNotNull() & F.col("_envelope._corrupt_record").isNull() & ends_as_object
+    # As the only element of an array, a payload with a second object or with text after the first one doesn't pass.
+    parsed = snapshots.withColumn("_envelope", F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), ENVELOPE_SCHEMA))
+    one = F.get("_envelope", 0)
+    valid = F.coalesce(F.size("_envelope") == 1, F.lit(False)) & one.isNotNull()
     return parsed.withColumns(
         {
             "valid_json": valid,
-            "snapshot_timestamp": F.when(valid, F.coalesce(F.col("_envelope.time").try_cast("bigint"), F.lit(0).cast("bigint"))),
-            "states": F.when(valid, F.col("_envelope.states")),
+            "snapshot_timestamp": F.when(valid, F.coalesce(to_long(one["time"]), F.lit(0).cast("bigint"))),
+            "states": F.when(valid, one["states"]),
         }
     ).drop("_envelope")
 

@@ -8,9 +8,12 @@ executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightline.operators.components import component_stars
 from freightline.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -37,20 +40,9 @@ def undirected_edges(versions: DataFrame) -> DataFrame:
     return both.filter(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label every node with the smallest node name in its component (min-label propagation)."""
-    labels = _cut(nodes.select("city", F.col("city").alias("component")), 0)
-    edges = edges.cache()
-    for i in range(1, max_iterations + 1):
-        offers = edges.join(labels.withColumnRenamed("city", "a"), "a").groupBy("b").agg(F.min("component").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("b", "city"), "city", "left").select(
-            "city", F.least("component", F.coalesce("offer", "component")).alias("component")
-        )
-        new = _cut(new, i)
-        changed = new.join(labels.withColumnRenamed("component", "old"), "city").filter(F.col("component") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node name in its component."""
+    labels = nodes.join(component_stars(edges), F.col("city") == F.col("node"), "left").select("city", F.coalesce("component", "city").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("city", "component", "component_size")
 
@@ -63,7 +55,7 @@ def route_weights(versions: DataFrame) -> DataFrame:
     return routed.groupBy(F.col("origin").alias("u"), F.col("destination").alias("v")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def pagerank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iterations: int = 300) -> DataFrame:
+def pagerank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-11) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1."""
     nodes = weights.select(F.col("u").alias("city")).unionByName(weights.select(F.col("v").alias("city"))).distinct()
     out_w = weights.groupBy(F.col("u").alias("city")).agg(F.sum("w").alias("out_shipments"))
@@ -76,7 +68,7 @@ def pagerank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-11, m
     share = weights.join(out_w.withColumnRenamed("city", "u"), "u").select("u", "v", (F.col("w") / F.col("out_shipments")).alias("p")).cache()
     ranks = _cut(degree.select("city", "out_shipments", F.lit(1.0 / n).alias("r")), 0)
     dangling = ranks.filter(F.col("out_shipments") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         flow = share.join(ranks.select(F.col("city").alias("u"), "r"), "u").groupBy(F.col("v").alias("city")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
         )
@@ -96,12 +88,12 @@ def pagerank(weights: DataFrame, damping: float = DAMPING, tol: float = 1e-11, m
     )
 
 
-def min_hops(weights: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def min_hops(weights: DataFrame) -> DataFrame:
     """Fewest directed legs between every ordered pair of distinct reachable cities (parallel BFS)."""
     edges = weights.select("u", "v").distinct().cache()
     known = _cut(edges.select(F.col("u").alias("from_city"), F.col("v").alias("to_city"), F.lit(1).alias("hops")), 0)
     frontier = known
-    for i in range(2, max_iterations + 2):
+    for i in count(2):
         step = frontier.join(edges.withColumnRenamed("u", "to_city"), "to_city").select(
             "from_city", F.col("v").alias("to_city"), F.lit(i).alias("hops")
         ).filter(F.col("from_city") != F.col("to_city")).distinct()

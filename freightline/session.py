@@ -59,7 +59,8 @@ def lake_root(spark: SparkSession) -> str:
     root = spark.conf.get(LAKE_CONF, None)
     if root:
         return root.rstrip("/")
-    cp = checkpoint_dir(spark)
+    # Spark puts a folder of its own for each session below the setting; the lake must outlive sessions.
+    cp = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not cp:
         raise RuntimeError(f"set {LAKE_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
     return cp.rstrip("/") + "/freightline-lake"
@@ -67,5 +68,5 @@ def lake_root(spark: SparkSession) -> str:
 
 def lake_for(spark: SparkSession, source_root: str) -> str:
     """Lake folder for one Bronze source, so different inputs never share tables."""
-    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:16]
+    key = hashlib.sha1((source_root if "://" in source_root else os.path.abspath(source_root)).rstrip("/").encode()).hexdigest()[:16]
     return f"{lake_root(spark)}/{LAYOUT_VERSION}/{key}"
