@@ -153,11 +153,17 @@ class PointIndex:
                 yield from (start + np.flatnonzero(shared * (100 + percent) >= percent * (self.sizes[start:end] + size))).tolist()
 
 
-def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Links that connect all points which chains of ``similar`` pairs connect; only pairs within the bound are asked for."""
-    index = PointIndex(points, sizes)
-    labels, links = np.arange(len(points)), []
+def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool], connected: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all points which chains of ``similar`` pairs connect; only pairs within the bound are asked for.
+
+    Points with equal numbers in ``connected`` count as connected from the start.
+    """
+    index, links = PointIndex(points, sizes), []
+    labels = np.unique(np.arange(len(points)) if connected is None else connected[index.order], return_inverse=True)[1]
+    left = int(labels.max()) if len(labels) else 0  # links still to find, if all points are connected in the end
     for i, own in enumerate(index.order.tolist()):
+        if len(links) == left:
+            break
         for j in index.search(index.points[i], int(sizes[own]), percent, i, labels):
             other = int(index.order[j])
             if labels[i] != labels[j] and similar(own, other):
@@ -224,10 +230,17 @@ def _provisional_links(found: DataFrame, percent: int) -> DataFrame:
         a, b = rows[order[begin[size == 2]]], rows[order[begin[size == 2] + 1]]
         close = np.minimum(points[a], points[b]).sum(axis=1) * (100 + percent) >= percent * (sizes[a] + sizes[b])
         links = [np.stack([ids[a[close]], ids[b[close]]], axis=1)]
+        # Groups of near copies meet in many keys; what one key has connected isn't searched again.
+        document = np.unique(ids, return_inverse=True)[1]
+        labels = np.arange(len(ids))
         for at, n in zip(begin[size > 2], size[size > 2]):
             group = rows[order[at : at + n]]
-            made = connecting_links(points[group], sizes[group], percent, lambda a, b: True)
-            links.append(ids[group[np.array(made, np.int64).reshape(-1, 2)]])
+            connected = labels[document[group]]
+            if (connected != connected[0]).any():
+                made = group[np.array(connecting_links(points[group], sizes[group], percent, lambda a, b: True, connected), np.int64).reshape(-1, 2)]
+                links.append(ids[made])
+                for a, b in document[made]:
+                    labels[labels == labels[b]] = labels[a]
         links = np.unique(np.concatenate(links), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
