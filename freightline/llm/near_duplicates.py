@@ -33,7 +33,7 @@ CLASS_GROWTH = 1.4
 SPARE_BANDS = 1.5
 #: N-grams of a component that one task indexes; larger components are done in pieces, each against each.
 PIECE = 4_000_000
-DIMENSIONS, LEAF = 64, 32
+DIMENSIONS, LEAF = 64, 256
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
