@@ -130,45 +130,64 @@ class PointIndex:
         middle = len(rows) // 2 // LEAF * LEAF or LEAF
         return np.concatenate([cls._pack(points, rows[:middle]), cls._pack(points, rows[middle:])])
 
-    def search(self, point: np.ndarray, size: int, percent: int, label: int, labels: np.ndarray) -> Iterator[int]:
-        """Places in ``order`` that may be similar and whose label differs; labels may change during the search."""
-
-        def needed(other: np.ndarray) -> np.ndarray:
-            return np.maximum(other, size * percent / 100) + size
+    def search(self, leaf: int, percent: int, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Leaves, from this one on, that may have points similar to its own and not connected with them: first point and end.
 
+        Labels may change during the search.
+        """
+        first, last, most, low, high = (column[leaf] for column in self.levels[0])
         stack = [(len(self.levels) - 1, 0)]
         while stack:
             level, box = stack.pop()
             start, end = self.levels[level][0][box], self.levels[level][1][box]
-            if (labels[start:end] == labels[label]).all():
+            if end <= first or ((labels[start:end] == labels[first]).all() and (labels[first:last] == labels[first]).all()):
                 continue
             if level:
                 below = self.levels[level - 1]
                 rows = np.arange(box * LEAF, min((box + 1) * LEAF, len(below[0])))
-                shared = np.minimum(below[2][rows], point).sum(axis=1)
-                fits = (shared * (100 + percent) >= percent * needed(below[3][rows])) & (below[4][rows] * 100 >= size * percent) & (size * 100 >= below[3][rows] * percent)
+                shared = np.minimum(below[2][rows], most).sum(axis=1)
+                fits = (shared * (100 + percent) >= percent * (below[3][rows] + low)) & (below[4][rows] * 100 >= low * percent) & (high * 100 >= below[3][rows] * percent)
                 stack += [(level - 1, int(r)) for r in rows[fits]]
             else:
-                shared = np.minimum(self.points[start:end], point).sum(axis=1)
-                yield from (start + np.flatnonzero(shared * (100 + percent) >= percent * (self.sizes[start:end] + size))).tolist()
+                yield int(start), int(end)
+
 
+def shared_at_most(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bound on the n-grams that each of ``points`` shares with each of ``others``."""
+    total = np.zeros((len(points), len(others)), np.int32)
+    for one, two in zip(np.ascontiguousarray(points.T), np.ascontiguousarray(others.T)):
+        total += np.minimum.outer(one, two)
+    return total
 
-def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool], connected: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all points which chains of ``similar`` pairs connect; only pairs within the bound are asked for.
 
-    Points with equal numbers in ``connected`` count as connected from the start.
+def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool] | None = None, connected: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all points which chains of similar pairs connect.
+
+    Pairs within the bound are similar if ``similar`` says so; without it, all of them
+    are. Points with equal numbers in ``connected`` count as connected from the start.
     """
     index, links = PointIndex(points, sizes), []
     labels = np.unique(np.arange(len(points)) if connected is None else connected[index.order], return_inverse=True)[1]
     left = int(labels.max()) if len(labels) else 0  # links still to find, if all points are connected in the end
-    for i, own in enumerate(index.order.tolist()):
-        if len(links) == left:
-            break
-        for j in index.search(index.points[i], int(sizes[own]), percent, i, labels):
-            other = int(index.order[j])
-            if labels[i] != labels[j] and similar(own, other):
-                links.append((own, other))
-                labels[labels == labels[j]] = labels[i]
+
+    def connect(i: int, others: np.ndarray) -> None:
+        links.extend((int(index.order[i]), int(index.order[j])) for j in others)
+        labels[np.isin(labels, labels[others])] = labels[i]
+
+    for leaf, (first, last) in enumerate(zip(*index.levels[0][:2])):
+        for start, end in index.search(leaf, percent, labels):
+            if len(links) == left:
+                return links
+            close = shared_at_most(index.points[first:last], index.points[start:end]).astype(np.int64) * (100 + percent) >= percent * (index.sizes[first:last, None] + index.sizes[start:end])
+            for i in np.flatnonzero((close & (labels[first:last, None] != labels[start:end])).any(axis=1)):
+                own = int(first + i)
+                others = start + np.flatnonzero(close[i] & (labels[start:end] != labels[own]))
+                if similar is None:
+                    connect(own, others[np.unique(labels[others], return_index=True)[1]])
+                    continue
+                for j in others:
+                    if labels[own] != labels[j] and similar(int(index.order[own]), int(index.order[j])):
+                        connect(own, np.array([j]))
     return links
 
 
@@ -237,7 +256,7 @@ def _provisional_links(found: DataFrame, percent: int) -> DataFrame:
             group = rows[order[at : at + n]]
             connected = labels[document[group]]
             if (connected != connected[0]).any():
-                made = group[np.array(connecting_links(points[group], sizes[group], percent, lambda a, b: True, connected), np.int64).reshape(-1, 2)]
+                made = group[np.array(connecting_links(points[group], sizes[group], percent, connected=connected), np.int64).reshape(-1, 2)]
                 links.append(ids[made])
                 for a, b in document[made]:
                     labels[labels == labels[b]] = labels[a]
