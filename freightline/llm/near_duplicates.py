@@ -160,20 +160,16 @@ def shared_at_most(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
-def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, int], bool] | None = None, connected: np.ndarray | None = None) -> list[tuple[int, int]]:
+def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, similar: Callable[[int, np.ndarray], np.ndarray] | None = None, connected: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all points which chains of similar pairs connect.
 
-    Pairs within the bound are similar if ``similar`` says so; without it, all of them
-    are. Points with equal numbers in ``connected`` count as connected from the start.
+    Of the points within the bound of one, ``similar`` says which are similar to it;
+    without it, all of them are. Points with equal numbers in ``connected`` count as connected from the start.
     """
     index, links = PointIndex(points, sizes), []
     labels = np.unique(np.arange(len(points)) if connected is None else connected[index.order], return_inverse=True)[1]
     left = int(labels.max()) if len(labels) else 0  # links still to find, if all points are connected in the end
 
-    def connect(i: int, others: np.ndarray) -> None:
-        links.extend((int(index.order[i]), int(index.order[j])) for j in others)
-        labels[np.isin(labels, labels[others])] = labels[i]
-
     for leaf, (first, last) in enumerate(zip(*index.levels[0][:2])):
         for start, end in index.search(leaf, percent, labels):
             if len(links) == left:
@@ -182,24 +178,30 @@ def connecting_links(points: np.ndarray, sizes: np.ndarray, percent: int, simila
             for i in np.flatnonzero((close & (labels[first:last, None] != labels[start:end])).any(axis=1)):
                 own = int(first + i)
                 others = start + np.flatnonzero(close[i] & (labels[start:end] != labels[own]))
-                if similar is None:
-                    connect(own, others[np.unique(labels[others], return_index=True)[1]])
-                    continue
-                for j in others:
-                    if labels[own] != labels[j] and similar(int(index.order[own]), int(index.order[j])):
-                        connect(own, np.array([j]))
+                if similar is not None and len(others):
+                    others = others[similar(int(index.order[own]), index.order[others])]
+                if len(others):
+                    others = others[np.unique(labels[others], return_index=True)[1]]  # one link for each group is enough
+                    links += [(int(index.order[own]), int(index.order[j])) for j in others]
+                    labels[np.isin(labels, labels[others])] = labels[own]
     return links
 
 
 def verified_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which chains of similar pairs connect."""
 
-    def similar(a: int, b: int) -> bool:
-        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        return 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
+    sizes, every = np.array([*map(len, sets)]), np.concatenate(sets)
+    first = np.append(0, np.cumsum(sizes))
+
+    def similar(own: int, others: np.ndarray) -> np.ndarray:
+        n, mine = sizes[others], sets[own]
+        begin = np.cumsum(n) - n
+        theirs = every[np.repeat(first[others] - begin, n) + np.arange(n.sum())]
+        found = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+        shared = np.add.reduceat(found.astype(np.int64), begin)
+        return 100 * shared >= percent * (len(mine) + n - shared)
 
-    sizes = np.array([*map(len, sets)])
-    return connecting_links(count_points(np.concatenate(sets), np.append(0, np.cumsum(sizes))), sizes, percent, similar)
+    return connecting_links(count_points(every, first), sizes, percent, similar)
 
 
 #: Finds the sets of a byte array's texts: distinct hashes sorted by text and hash, and where each text's begin.
