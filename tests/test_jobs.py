@@ -241,3 +241,29 @@ def test_takeoff_stream_handles_a_relanded_snapshot(spark, data_dir, tmp_path):
     expected = aircraft.takeoffs_landings_per_country_day(aircraft.flight_status_transitions(history))
     assert rows_equal(jobs.read_takeoffs_landings(spark, run).collect(), expected.collect()) is None
     assert history.filter(F.col("path") == middle).count() == 0
+
+
+def test_landing_split_over_files_keeps_all_lines(spark, tmp_path):
+    """Lines of one landing that arrive in different batches add up; a later landing replaces them all."""
+    # Shipment lines made up for this test.
+    path = "shipments/batch/2026/05/02/day.csv"
+
+    def part(hour: int, lines: range):
+        rows = [(path, f"2026-05-02 0{hour}:00:00", n, f"S{n}", "Acme", "Oslo", "Rome", "2026-05-01", "2026-05-01", "10.00", "5", "Standard", None) for n in lines]
+        names = [c.split() for c in jobs.SHIPMENT_LANDING_SCHEMA.split(", ")]
+        made = spark.createDataFrame(rows, ", ".join(f"{n} {'int' if n == 'line_no' else 'string'}" for n, _ in names))
+        return made.select(*[F.col(n).cast(kind) for n, kind in names]).coalesce(1)
+
+    def shipments(drop: str) -> tuple[int, int]:
+        jobs.run_to_end(jobs.start_carrier_otd(jobs.shipment_landings(spark, drop, 1), f"{tmp_path}/otd", f"{tmp_path}/otd_checkpoint"))
+        jobs.run_to_end(jobs.start_shipments_to_silver(jobs.shipment_landings(spark, drop, 1), f"{tmp_path}/silver", f"{tmp_path}/silver_checkpoint"))
+        return jobs.read_carrier_otd(spark, f"{tmp_path}/otd").first()["total_shipments"], jobs.read_silver_shipments(spark, f"{tmp_path}/silver").count()
+
+    drop = f"{tmp_path}/drop"
+    part(1, range(1, 4)).write.mode("append").parquet(drop)
+    part(1, range(4, 9)).write.mode("append").parquet(drop)
+    assert shipments(drop) == (8, 8)
+    part(1, range(9, 11)).write.mode("append").parquet(drop)
+    assert shipments(drop) == (10, 10)
+    part(2, range(1, 3)).write.mode("append").parquet(drop)
+    assert shipments(drop) == (2, 2)
