@@ -3,7 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders, and
 case and punctuation go. Windows of template words are joined by hash. Where a
 document's window lines up with an item's, each exchanged value must stand for one
-and the same value throughout the item.
+and the same value throughout the item; otherwise only windows with equal words count.
+
+Capitals tell names from other words, but copies may have other capitals. So a second
+template keeps names as words, and copies match by that one whatever their case.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ NUMBER, NAME, UNIT = "0", "1", "2"
 #: Units of measurement that follow a number.
 UNITS = "mm|cm|dm|km|m|mg|g|kg|t|ml|cl|l|s|ms|min|h|usd|eur|dollars?|euros?|cents?|miles?|feet|foot|inch|inches|yards?|pounds?|ounces?|gallons?|meters?|metres?|kilometers?|kilometres?|grams?|kilograms?|liters?|litres?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent"
 TOKEN = r"[\p{L}\p{M}\p{N}]++"
+#: A word with a capital first and a small letter. At the start of a sentence it may be any word.
+CAPITALISED = r"\p{Lu}(?<![\p{L}\p{M}\p{N}]\p{Lu})\p{Lu}*+[\p{Ll}\p{M}][\p{L}\p{M}]*+(?!\p{N})"
+WITHIN_SENTENCE = rf"(?<=[\p{{L}}\p{{N}},;] ){CAPITALISED}"
 #: Bytes of the window filter: so many for each benchmark window, between these bounds.
 FILTER_SHARE, LEAST_FILTER, MOST_FILTER = 64, 1 << 14, 1 << 22
 #: More benchmark windows than this are joined by shuffling instead of broadcasting.
@@ -26,18 +32,18 @@ def raw_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
 
 
-def template_tokens(text: Column) -> Column:
-    """One template word for each of ``raw_tokens``. A name is a capitalised word within a sentence."""
+def template_tokens(text: Column, names: str | None = CAPITALISED) -> Column:
+    """One template word for each of ``raw_tokens``. Names are what the pattern ``names`` matches; without it they stay words."""
     numbers = F.regexp_replace(text, r"\p{N}++", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?i)(?<=0|0 )(?:{UNITS})(?![\p{{L}}\p{{M}}\p{{N}}])", UNIT)
-    names = F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{Ll}\p{M}]++", NAME)
-    return F.regexp_extract_all(F.lower(names), F.lit(TOKEN), F.lit(0))
+    units = F.regexp_replace(numbers, rf"({NUMBER} ?)(?i:{UNITS})(?![\p{{L}}\p{{M}}\p{{N}}])", f"$1{UNIT}")
+    named = F.regexp_replace(units, names, NAME) if names else units
+    return F.regexp_extract_all(F.lower(named), F.lit(TOKEN), F.lit(0))
 
 
 def _windows(template: Column) -> Column:
     """Hashes of all windows; none for texts shorter than a window."""
     places = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - (WINDOW - 1)))
-    return F.coalesce(F.transform(places, lambda i: F.xxhash64(F.slice(template, i, WINDOW))), F.array().cast("array<bigint>"))
+    return F.coalesce(F.transform(places, lambda i: F.xxhash64(*[F.get(template, i + k) for k in range(-1, WINDOW - 1)])), F.array().cast("array<bigint>"))
 
 
 def _slots(hash_: Column, size: int) -> tuple[Column, Column]:
@@ -53,11 +59,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     texts (under five words) match nothing, rows with a null id are left out, and rows
     that share an id count as one document or item.
     """
+    # A document may continue a sentence where the item begins one, so items have a template for that, too.
+    templates = F.array(*[template_tokens(F.col("text"), names) for names in (None, WITHIN_SENTENCE, CAPITALISED)])
     items = (
         benchmark.where("item_id IS NOT NULL")
-        .select("item_id", raw_tokens(F.col("text")).alias("item_raw"), template_tokens(F.col("text")).alias("item_template"))
+        .select("item_id", raw_tokens(F.col("text")).alias("item_raw"), F.explode(templates).alias("item_template"))
         .select("item_id", "item_raw", "item_template", F.size("item_template").alias("n_words"), F.posexplode(_windows(F.col("item_template"))).alias("item_at", "window"))
         .select("item_id", "n_words", "item_at", "window", F.slice("item_raw", F.col("item_at") + 1, WINDOW).alias("item_raw"), F.slice("item_template", F.col("item_at") + 1, WINDOW).alias("item_template"))
+        .distinct()
     )
     n = items.count()
     size = min(max(1 << (max(n, 1) * FILTER_SHARE - 1).bit_length(), LEAST_FILTER), MOST_FILTER)
@@ -70,12 +79,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
         one, two = _slots(hash_, size)
         return (F.substring(seen, one + 1, 1) == F.lit(b"\x01")) & (F.substring(seen, two + 1, 1) == F.lit(b"\x01"))
 
-    found = F.filter(F.transform(F.col("windows"), lambda h, i: F.struct(h.alias("window"), i.alias("at"))), lambda w: maybe(w["window"]))
+    def found(windows: str) -> Column:
+        return F.filter(F.transform(windows, lambda h, i: F.struct(h.alias("window"), i.alias("at"))), lambda w: maybe(w["window"]))
+
     hits = (
         docs.where("doc_id IS NOT NULL")
-        .select("doc_id", "text", template_tokens(F.col("text")).alias("template"))
-        .select("doc_id", "text", _windows(F.col("template")).alias("windows"))
-        .select("doc_id", "text", found.alias("hits"))
+        .select("doc_id", "text", template_tokens(F.col("text"), None).alias("plain"), template_tokens(F.col("text")).alias("template"))
+        .select("doc_id", "text", _windows(F.col("plain")).alias("plain"), _windows(F.col("template")).alias("template"))
+        .select("doc_id", "text", F.array_union(found("plain"), found("template")).alias("hits"))
         # Few texts get here with a hit, so only theirs are cut into words again.
         .select("doc_id", "hits", F.when(F.size("hits") > 0, raw_tokens(F.col("text"))).alias("raw"))
         .select("doc_id", F.explode_outer(F.transform("hits", lambda h: F.struct(h["window"].alias("window"), h["at"].alias("at"), F.slice("raw", h["at"] + 1, WINDOW).alias("raw")))).alias("hit"))
@@ -86,8 +97,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
     lined_up = (
         hits.join(F.broadcast(items) if n <= BROADCAST_WINDOWS else items, "window")
         .groupBy("doc_id", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("at"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"))
-        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["theirs"])))))
+        .agg(
+            F.collect_set("item_at").alias("at"),
+            F.collect_set(F.when(F.col("raw") == F.col("item_raw"), F.col("item_at"))).alias("equal_at"),
+            F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"),
+        )
+        .withColumn("at", F.when(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["theirs"])))), F.col("at")).otherwise(F.col("equal_at")))
+        .where(F.size("at") > 0)
     )
     covered = F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("at")), lambda p: F.sequence(p, p + (WINDOW - 1))))))
     return (

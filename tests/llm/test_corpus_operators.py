@@ -172,6 +172,27 @@ def test_leaks_with_exchanged_values(spark, docs):
     assert decontamination.decontaminate(docs, items.limit(0)).count() == docs.count()
 
 
+def test_leaks_whatever_words_open_sentences_or_have_capitals(spark):
+    # Made-up questions and copies of them.
+    apples = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have now?"
+    rope = "Yesterday Maria bought 3 km of rope and Maria gave 7 ropes to Peter near the bridge."
+    items = spark.createDataFrame([(1, apples), (2, rope), (3, rope.lower().replace("rope", "cord"))], "item_id long, text string")
+    texts = {
+        1: "Bob has 8 apples. Bob buys 4 more. How many apples does Bob have now?",
+        2: "Bob has 8 apples. Tim buys 4 more. How many apples does Ron have now?",
+        3: rope.lower(),
+        4: rope.upper(),
+        5: rope.title(),
+        6: rope.replace("rope", "cord"),
+        7: "We know that yesterday Anna bought 5 kg of rope and Anna gave 2 ropes to Omar near the bridge.",
+        8: rope.lower().replace("7", "9"),
+    }
+    found = decontamination.find_leaks(spark.createDataFrame([*texts.items()], "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.exchanged) for r in found} == {
+        (1, 1): (1, True), (3, 2): (1, False), (4, 2): (1, False), (5, 2): (1, False), (6, 3): (1, False), (7, 2): (1, True), (8, 2): (1, True),
+    }
+
+
 def test_models_learn_what_labels_mark(spark):
     """Made-up languages of different syllables, and made-up junk among good passages."""
     draw, made = random.Random(4), []
