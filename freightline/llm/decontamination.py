@@ -22,6 +22,8 @@ TOKEN = r"[\p{L}\p{M}\p{N}]++"
 #: A word with a capital first and a small letter. At the start of a sentence it may be any word.
 CAPITALISED = r"\p{Lu}(?<![\p{L}\p{M}\p{N}]\p{Lu})\p{Lu}*+[\p{Ll}\p{M}][\p{L}\p{M}]*+(?!\p{N})"
 WITHIN_SENTENCE = rf"(?<=[\p{{L}}\p{{N}},;] ){CAPITALISED}"
+#: So many consecutive words of an item are a leak, however long the item is.
+LONG_RUN = 20
 #: Bytes of the window filter: so many for each benchmark window, between these bounds.
 FILTER_SHARE, LEAST_FILTER, MOST_FILTER = 64, 1 << 14, 1 << 22
 #: More benchmark windows than this are joined by shuffling instead of broadcasting.
@@ -50,12 +52,24 @@ def _slots(hash_: Column, size: int) -> tuple[Column, Column]:
     return F.pmod(hash_, F.lit(size)).cast("int"), F.pmod(F.shiftright(hash_, 32), F.lit(size)).cast("int")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """Rows (doc_id, item_id, share, exchanged) for each document that holds a benchmark item.
+def _words_at(places: Column) -> Column:
+    """Positions of all words in the windows that start at ``places``."""
+    return F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + (WINDOW - 1)))))
+
+
+def _has_run(places: Column, length: int) -> Column:
+    """Whether the windows that start at ``places`` cover so many consecutive words."""
+    words = F.array_sort(_words_at(places))
+    return F.exists(F.transform(words, lambda w, i: F.get(words, i + (length - 1)) == w + (length - 1)), lambda long: F.coalesce(long, F.lit(False)))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_run: int = LONG_RUN) -> DataFrame:
+    """Rows (doc_id, item_id, share, exchanged) for each document that holds a benchmark item or a long part of one.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. share: the part of
-    the item's words that lie in five-word windows found in the document, at least
-    ``least_share``; exchanged: whether numbers, names or units differ. Null and short
+    the item's words that lie in five-word windows found in the document. It is at least
+    ``least_share``, or ``least_run`` consecutive words of the item are in the document.
+    exchanged: whether numbers, names or units differ. Null and short
     texts (under five words) match nothing, rows with a null id are left out, and rows
     that share an id count as one document or item.
     """
@@ -104,16 +118,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8)
         )
         .withColumn("at", F.when(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: F.struct(p["kind"], p["theirs"])))), F.col("at")).otherwise(F.col("equal_at")))
         .where(F.size("at") > 0)
+        .withColumn("long", _has_run(F.col("at"), least_run))
     )
-    covered = F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("at")), lambda p: F.sequence(p, p + (WINDOW - 1))))))
+    covered = F.size(_words_at(F.flatten(F.collect_list("at"))))
     return (
         lined_up.groupBy("doc_id", "item_id", "n_words")
-        .agg(covered.alias("covered"), F.max(F.exists("pairs", lambda p: p["theirs"] != p["ours"])).alias("exchanged"))
+        .agg(covered.alias("covered"), F.max(F.exists("pairs", lambda p: p["theirs"] != p["ours"])).alias("exchanged"), F.max("long").alias("long"))
+        .where(F.col("long") | (F.col("covered") / F.col("n_words") >= least_share))
         .select("doc_id", "item_id", (F.col("covered") / F.col("n_words")).alias("share"), "exchanged")
-        .where(F.col("share") >= least_share)
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose document holds no benchmark item; those with a null id stay."""
-    return docs.join(find_leaks(docs, benchmark, least_share).select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def decontaminate(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_run: int = LONG_RUN) -> DataFrame:
+    """The rows of ``docs`` whose document holds no benchmark item or long part of one; those with a null id stay."""
+    return docs.join(find_leaks(docs, benchmark, least_share, least_run).select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

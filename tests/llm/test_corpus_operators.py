@@ -193,6 +193,15 @@ def test_leaks_whatever_words_open_sentences_or_have_capitals(spark):
     }
 
 
+def test_long_part_of_an_item_is_a_leak(spark):
+    words = [f"{a}{b}" for a in "bcdfgh" for b in ("ab", "eb", "ib", "ob", "ub", "ac", "ec", "ic", "oc", "uc")][:59]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [(1, " ".join(["so", *words[5:50], "on"])), (2, " ".join(words[7:27])), (3, " ".join(words[7:26])), (4, " ".join([*words[:15], "and", *words[30:45]]))]
+    leaking = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: round(r.share * 59) for r in decontamination.find_leaks(leaking, items).collect()} == {1: 45, 2: 20}
+    assert decontamination.decontaminate(leaking, items).count() == 2
+
+
 def test_models_learn_what_labels_mark(spark):
     """Made-up languages of different syllables, and made-up junk among good passages."""
     draw, made = random.Random(4), []
