@@ -1,7 +1,9 @@
 """Texts of Arrow batches as numpy arrays: bytes, words and 64-bit hashes.
 
 A word is a run of bytes other than space and U+0009 to U+000D. Hashes are
-polynomial in the bytes, so the hash of any span comes from two prefix sums.
+polynomial in the bytes, so the hash of any span comes from two prefix sums. Such
+hashes can be equal for different long spans of a regular pattern, so spans over
+LONG bytes get a hash of another kind.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
+LONG = 256
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -63,11 +67,16 @@ class Hasher:
     """Hashes of spans of one byte array; ``fold`` makes A-Z equal to a-z."""
 
     def __init__(self, data: np.ndarray, fold: bool = False):
+        self.data, self.fold = data, fold
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_FOLDED if fold else _VALUES)[data] * _power(_BASE, len(data)), out=self.sums[1:])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
+        out = mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
+        for k in np.flatnonzero(end - start > LONG):
+            span = self.data[start[k] : end[k]].tobytes()
+            out[k] = xxhash.xxh3_64_intdigest(span.lower() if self.fold else span)
+        return out
 
 
 class Words(NamedTuple):
@@ -92,6 +101,17 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, end, np.searchsorted(start, offsets))
 
 
+def rolling(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``runs``, from prefix sums: as fast for long runs as for short ones."""
+    n = len(hashes) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _power(_BASE, len(hashes)), dtype=np.uint64)])
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    whole = np.flatnonzero(text[:n] == text[size - 1 :])
+    return mix((sums[size:] - sums[:n])[whole] * _power(_INVERSE, n)[whole]), whole
+
+
 def runs(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words that lie in one text, and the index of each run's first word."""
     n = len(hashes) - size + 1

@@ -1,4 +1,4 @@
-"""The corpus operators over the ``documents``, ``labels`` and ``benchmark`` tables of one folder."""
+"""The corpus operators over the ``documents``, ``labels``, ``benchmark`` and ``embeddings`` tables of one folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import decontamination, language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_lines, repeated_text, token_counts, token_files
+from freightline.llm import decontamination, language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_lines, repeated_text, repeated_words, token_counts, token_files, vector_codes
 from freightline.llm.learning import held_out
 from freightline.llm.storage import share_code, work_folder
 
@@ -84,3 +84,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without lines that are like an earlier line of the corpus."""
     return repeated_lines.without_repeated_lines(read(spark, root, "documents"))
+
+
+def documents_without_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier document holds."""
+    cut = repeated_words.remove_repeated_words(read(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for every embedding, and what is lost by it, also by label."""
+    codes, books = vector_codes.vector_codes(read(spark, root, "embeddings"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return vector_codes.with_group_error(codes).select("vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
