@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import Hasher, Words, mix, rolling, text_bytes, words
-from freightline.llm.exchange import buckets, from_planes, planes, split
+from freightline.llm.exchange import from_planes, planes, split
 
 WINDOW = 50
-#: Packs for each shuffle partition.
-PACKS = 8
+#: Bytes of text in a pack. Hashes are dealt to half as many parts.
+PACK_BYTES = 4 << 20
 MESSAGE = "part int, pack int, step int, hashes binary, notes binary"
 ANSWER = "pack int, step int, part int, marks binary"
 ANCHORS, WINDOWS = 0, 1
@@ -131,7 +131,7 @@ def _joined_words(pack: Pack, kept: np.ndarray) -> list[bytes]:
     return [joined[a : max(a, b - 1)] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Per row of ``docs`` (doc_id integer, text): doc_id, n_words, spans, kept.
 
     A word is removed if a run of ``window`` words (an even number) that covers it also
@@ -139,10 +139,11 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     are compared as they are. ``spans`` lists the removed runs as (start, end) in words,
     ``kept`` is what is left, joined by single spaces. Null, empty and blank texts have
     no words. Rows that share an id are never held against each other; rows with a null
-    id keep all their words.
+    id keep all their words. Packs hold about ``pack_bytes`` of text; that changes how
+    much a task holds, never the result.
     """
-    parts = buckets(docs.sparkSession)
-    packs = PACKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packs, parts = size // pack_bytes + 1, size // (2 * pack_bytes) + 1
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     dealt = named.withColumn("pack", F.pmod(F.xxhash64("doc_id"), F.lit(packs)).cast("int")).groupBy("pack")
 

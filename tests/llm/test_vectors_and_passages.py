@@ -36,7 +36,7 @@ def in_order(rows) -> list[tuple]:
 
 
 def passages(docs, window: int) -> list[tuple]:
-    found = repeated_words.remove_repeated_words(docs, window)
+    found = repeated_words.remove_repeated_words(docs, window, pack_bytes=1000)
     return in_order((r.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), r.kept) for r in found.collect())
 
 
@@ -59,6 +59,7 @@ def test_repeated_word_passages_in_a_long_text_and_an_empty_table(spark):
     draw = random.Random(5)
     long = " ".join(str(draw.randrange(10**6)) for _ in range(60_000))
     rows = [(1, long), (2, "before " + long[5000:9000] + " after"), (3, long)]
+    # The text is longer than a pack.
     assert passages(spark.createDataFrame(rows, "doc_id long, text string"), 50) == in_order(without_repeats(rows, 50))
     assert passages(spark.createDataFrame([], "doc_id long, text string"), 50) == []
 
