@@ -9,7 +9,9 @@ from freightline.functions.common import epoch_to_utc_string, round2
 
 # Envelope of one snapshot payload. ``time`` is read as text so that an odd token
 # never marks a well-formed document as corrupt; states keep every field as text.
-ENVELOPE_SCHEMA = "ARRAY<STRUCT<time: STRING, states: ARRAY<ARRAY<STRING>>>>"
+ENVELOPE_SCHEMA = "ARRAY<STRUCT<time: STRING, states: ARRAY<ARRAY<STRING>>, payload_ended: BOOLEAN>>"
+# The same with each state as JSON text, for payloads where some state is not an array.
+STATE_TEXTS_SCHEMA = "ARRAY<STRUCT<states: ARRAY<STRING>>>"
 
 # A number as JSON writes it: no names such as NaN, no type suffixes.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freightline.functions.common import array_length
 from freightline.functions.flights import (
     ENVELOPE_SCHEMA,
+    STATE_TEXTS_SCHEMA,
     SILVER_FLIGHT_COLUMNS,
     decoded_state_columns,
     field,
@@ -28,17 +29,21 @@ def parse_envelopes(snapshots: DataFrame) -> DataFrame:
     """Add ``valid_json``, ``snapshot_timestamp`` and ``states`` parsed from ``payload``.
 
     An invalid payload (not a JSON object, cut short, empty) has ``valid_json`` false
-    and NULL time and states. A missing or null ``time`` is 0.
+    and NULL time and states. A missing or null ``time`` is 0. A state that is not an
+    array is NULL; the others keep their fields and places.
     """
-    # As the only element of an array, a payload with a second object or with text after the first one doesn't pass.
-    parsed = snapshots.withColumn("_envelope", F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), ENVELOPE_SCHEMA))
+    # Between an array's start and a known last element, a payload passes only as one object without text after it.
+    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"payload_ended":true}]'))
+    parsed = snapshots.withColumn("_envelope", F.from_json(enclosed, ENVELOPE_SCHEMA))
     one = F.get("_envelope", 0)
-    valid = F.coalesce(F.size("_envelope") == 1, F.lit(False)) & one.isNotNull()
+    valid = F.coalesce((F.size("_envelope") == 2) & F.get("_envelope", 1)["payload_ended"], F.lit(False)) & one.isNotNull()
+    # One odd state leaves the whole list NULL; only then is each state read by itself.
+    each = F.transform(F.get(F.from_json(enclosed, STATE_TEXTS_SCHEMA), 0)["states"], lambda s: F.from_json(s, "ARRAY<STRING>"))
     return parsed.withColumns(
         {
             "valid_json": valid,
             "snapshot_timestamp": F.when(valid, F.coalesce(to_long(one["time"]), F.lit(0).cast("bigint"))),
-            "states": F.when(valid, one["states"]),
+            "states": F.when(valid, F.coalesce(one["states"], each)),
         }
     ).drop("_envelope")
 

@@ -9,6 +9,8 @@ than any other group.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,12 +49,11 @@ def otd_by_carrier(silver: DataFrame, keys: tuple[str, ...] = ("carrier",)) -> D
     )
 
 
-def delay_by_route(silver: DataFrame) -> DataFrame:
-    """Delay and cost KPIs per directed (origin, destination) route; NULL ends are groups."""
-    g = silver.groupBy("origin", "destination").agg(*_shipment_measures())
+def delay_by_route(silver: DataFrame, keys: tuple[str, ...] = ("origin", "destination")) -> DataFrame:
+    """Delay and cost KPIs per directed route (or per ``keys``); NULL ends are groups."""
+    g = silver.groupBy(*keys).agg(*_shipment_measures())
     return g.select(
-        "origin",
-        "destination",
+        *keys,
         F.col("n").alias("total_shipments"),
         pct(F.col("d"), F.col("n")).alias("delay_rate_pct"),
         money_mean(F.col("dd"), F.col("n")).alias("avg_delay_days"),
@@ -60,22 +61,39 @@ def delay_by_route(silver: DataFrame) -> DataFrame:
     )
 
 
-def flight_summary(flights: DataFrame) -> DataFrame:
-    """Count, mean speed and mean altitude per origin country and flight status."""
-    g = flights.groupBy("origin_country", "flight_status").agg(
+def flight_summary(flights: DataFrame, keys: tuple[str, ...] = ("origin_country", "flight_status")) -> DataFrame:
+    """Count, mean speed and mean altitude per origin country and flight status (or per ``keys``)."""
+    g = flights.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(as_money(F.col("velocity_kmh"))).alias("speed"),
         F.sum(as_money(F.col("altitude_ft"))).alias("alt"),
     )
     return g.select(
-        "origin_country",
-        "flight_status",
+        *keys,
         F.col("n").alias("total_flights"),
         money_mean(F.col("speed"), F.col("n")).alias("avg_speed_kmh"),
         money_mean(F.col("alt"), F.col("n")).alias("avg_altitude_ft"),
     )
 
 
+#: Grouping columns, row count and leading KPI of each Gold table.
+GOLD_KPIS = {
+    "otd_by_carrier": (["carrier"], "total_shipments", "on_time_rate_pct"),
+    "delay_by_route": (["origin", "destination"], "total_shipments", "delay_rate_pct"),
+    "flight_summary": (["origin_country", "flight_status"], "total_flights", "avg_speed_kmh"),
+}
+
+
+def kpi_rows(tables: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of several Gold tables in one form: ``keep``, table_name, group_1, group_2, total, kpi."""
+    parts = []
+    for name, df in tables.items():
+        groups, total, kpi = GOLD_KPIS[name]
+        two = [F.col(c) for c in groups] + [F.lit(None).cast("string")]
+        parts.append(df.select(*keep, F.lit(name).alias("table_name"), two[0].alias("group_1"), two[1].alias("group_2"), F.col(total).alias("total"), F.col(kpi).alias("kpi")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def top_rows(df: DataFrame, order: list[Column], k: int = DASHBOARD_ROWS) -> DataFrame:
     """First ``k`` rows in a total order, numbered from 1 as ``position``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.functions.flights import SILVER_FLIGHT_COLUMNS
-from freightline.operators import aircraft, audit, changes, gold, graphs, models, sketches, trends
+from freightline.operators import aircraft, audit, carriers, changes, gold, graphs, journeys, models, sketches, trends
 from freightline.operators import flights as fl
 from freightline.operators import shipments as sh
 from freightline.plans import inputs
@@ -485,3 +485,24 @@ def verify_table(spark: SparkSession, root: str) -> DataFrame:
     rows = table.count()
     meta = [(i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(table.schema.fields)]
     return _report_frame(spark, meta, "ordinal int, column_name string, data_type string, table_rows bigint")
+
+
+def aircraft_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Every aircraft's flights from take-off to landing: times, distance flown and peak altitude."""
+    return journeys.aircraft_flights(inputs.flight_history(spark, root))
+
+
+def carrier_route_sla_breaches(spark: SparkSession, root: str, more_than_days: int = 3) -> DataFrame:
+    """Lanes on which carriers delivered more than three days late, with the worst shipment of each."""
+    versions = inputs.shipment_versions(spark, root, ["carrier", "origin", "destination", "delay_days"])
+    return carriers.route_sla_breaches(versions, more_than_days)
+
+
+def carrier_delivery_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each carrier's shipments delivered by each day after plan, open shipments included."""
+    return carriers.delivery_curve(inputs.current_lines(spark, root))
+
+
+def landing_store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Files that the store lists or that were taken in, and whether the two agree."""
+    return audit.landing_store_reconciliation(inputs.bronze_files(spark, root), inputs.snapshots(spark, root), inputs.shipment_rows(spark, root))

@@ -547,3 +547,55 @@ SELECT hour_utc, count(*) AS snapshots, min(delay) AS min_delay_seconds,
   {mean2('CAST(sum(delay) AS DECIMAL(20,0))', 'count(*)')} AS avg_delay_seconds,
   max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay > 900) AS late_snapshots
 FROM t GROUP BY hour_utc"""
+
+# Flights, carrier reviews and the landing store.
+AIRCRAFT_FLIGHTS_SQL = FLIGHT_CTES + """,
+steps AS (
+  SELECT *, flight_status <> 'Landed' AS up, lag(flight_status <> 'Landed') OVER w AS before, lead(path) OVER w IS NOT NULL AS has_after,
+    row_number() OVER w AS n, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(latitude - lag(latitude) OVER w) / 2), 2)
+      + cos(radians(latitude)) * cos(radians(lag(latitude) OVER w)) * pow(sin(radians(longitude - lag(longitude) OVER w) / 2), 2)))) AS km
+  FROM history WHERE snapshot_timestamp > 0
+  WINDOW w AS (PARTITION BY icao24 ORDER BY snapshot_timestamp, path, state_index)),
+flights AS (
+  SELECT *, CAST(count(*) FILTER (WHERE up AND before IS NOT TRUE) OVER (PARTITION BY icao24 ORDER BY n) AS INTEGER) AS flight_no FROM steps)
+SELECT icao24, flight_no, arg_min(callsign, n) FILTER (WHERE callsign <> '') AS callsign, min(snapshot_timestamp) AS first_seen,
+  max(snapshot_timestamp) AS last_seen, count(*) AS observations, coalesce(sum(km) FILTER (WHERE before), 0) AS distance_km,
+  max(altitude_ft) AS max_altitude_ft, min(n) > 1 AS saw_takeoff, arg_max(has_after, n) AS saw_landing
+FROM flights WHERE up GROUP BY icao24, flight_no"""
+ROUTE_SLA_BREACHES_SQL = SHIPMENT_CTES + f"""
+SELECT carrier, origin, destination, count(*) AS shipments, count(*) FILTER (WHERE delay_days > 3) AS breaches,
+  {pct('count(*) FILTER (WHERE delay_days > 3)', 'count(*)')} AS breach_rate_pct, max(delay_days) AS worst_delay_days,
+  first(shipment_id ORDER BY delay_days DESC, shipment_id) AS worst_shipment_id,
+  CAST(rank() OVER (PARTITION BY carrier ORDER BY count(*) FILTER (WHERE delay_days > 3) DESC) AS INTEGER) AS lane_rank
+FROM versions GROUP BY carrier, origin, destination HAVING count(*) FILTER (WHERE delay_days > 3) > 0"""
+CARRIER_DELIVERY_CURVE_SQL = SHIPMENT_CTES + """,
+latest AS (SELECT max(CAST(try_strptime(regexp_extract(source_file, '^shipments/batch/(\\d{4}/\\d{2}/\\d{2})/[^/]+$', 1), '%Y/%m/%d') AS DATE)) AS d FROM current_lines),
+last AS (SELECT *, actual_ts IS NOT NULL AS arrived FROM typed WHERE shipment_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1),
+known AS (SELECT carrier, arrived, CAST(date_diff('day', CAST(planned_ts AS DATE), CASE WHEN arrived THEN CAST(actual_ts AS DATE) ELSE d END) AS INTEGER) AS day
+          FROM last, latest WHERE carrier IS NOT NULL AND planned_ts IS NOT NULL),
+days AS (SELECT k.carrier, k.day, (SELECT count(*) FROM known o WHERE o.carrier = k.carrier AND o.day >= k.day) AS at_risk, count(*) AS delivered
+         FROM known k WHERE arrived GROUP BY k.carrier, k.day)
+SELECT carrier, day, at_risk, delivered, 100 * (1 - product(1 - delivered / at_risk) OVER (PARTITION BY carrier ORDER BY day)) AS delivered_share_pct FROM days"""
+LANDING_STORE_RECONCILIATION_SQL = """
+WITH landed AS (
+  SELECT path, max(landed_at) AS landed_at, arg_max(strlen(payload), landed_at) AS size FROM snapshots GROUP BY path
+  UNION ALL SELECT source_file, max(landed_at), NULL FROM shipment_rows GROUP BY source_file)
+SELECT coalesce(f.path, l.path) AS path,
+  CASE WHEN f.path IS NULL THEN 'lost'
+       WHEN l.path IS NULL AND (regexp_full_match(f.path, 'tracking/api/\\d{4}/\\d{2}/\\d{2}/\\d{2}-\\d{2}-\\d{2}\\.json')
+         OR regexp_full_match(f.path, 'shipments/batch/\\d{4}/\\d{2}/\\d{2}/[^/]+\\.csv')) THEN 'missed'
+       WHEN l.path IS NULL THEN 'stray' WHEN modified_at <> landed_at OR (size IS NOT NULL AND bytes <> size) THEN 'changed' ELSE 'matched' END AS status,
+  landed_at, modified_at, bytes
+FROM bronze_files f FULL JOIN landed l ON f.path = l.path"""
+GOLD_BY_LANDING_DAY_SQL = f"""
+WITH shipment_days AS ({SHIPMENT_CTES} SELECT *, CAST(try_strptime(regexp_extract(source_file, '^shipments/batch/(\\d{{4}}/\\d{{2}}/\\d{{2}})/[^/]+$', 1), '%Y/%m/%d') AS DATE) AS landing_day FROM history),
+flight_days AS ({FLIGHT_CTES} SELECT h.*, landing_day FROM history h JOIN (
+  SELECT CAST(try_strptime(regexp_extract(path, '^tracking/api/(\\d{{4}}/\\d{{2}}/\\d{{2}})/', 1), '%Y/%m/%d') AS DATE) AS landing_day, max(path) AS path
+  FROM snapshots WHERE regexp_full_match(path, 'tracking/api/\\d{{4}}/\\d{{2}}/\\d{{2}}/\\d{{2}}-\\d{{2}}-\\d{{2}}\\.json') GROUP BY 1) USING (path))
+SELECT landing_day, 'otd_by_carrier' AS table_name, carrier AS group_1, CAST(NULL AS VARCHAR) AS group_2, total_shipments AS total, on_time_rate_pct AS kpi
+FROM ({_otd('shipment_days', 'landing_day, carrier')}) WHERE landing_day IS NOT NULL
+UNION ALL SELECT landing_day, 'delay_by_route', origin, destination, count(*), {pct('count(*) FILTER (WHERE is_delayed)', 'count(*)')}
+FROM shipment_days WHERE landing_day IS NOT NULL GROUP BY landing_day, origin, destination
+UNION ALL SELECT landing_day, 'flight_summary', origin_country, flight_status, count(*), {mean2('sum(CAST(velocity_kmh AS DECIMAL(20,4)))', 'count(*)')}
+FROM flight_days WHERE landing_day IS NOT NULL GROUP BY landing_day, origin_country, flight_status"""

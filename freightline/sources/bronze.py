@@ -134,46 +134,3 @@ def newest_batch_lines(shipment_rows: DataFrame) -> DataFrame:
     lines = shipment_rows.filter(F.col("source_file").startswith(prefix))
     lines = lines.filter(path_date(F.col("source_file"), SHIPMENT_PATH_PATTERN) == F.lit(day))
     return latest_landings(lines, ["source_file"])
-
-
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot JSON files as landed by the poller: (path, landed_at, payload).
-
-    Each file is read whole, so indented documents parse; the path is made relative
-    to ``folder`` and landed_at is the file's last write.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    meta = files.select(
-        F.col("_metadata.file_path").alias("full"), F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("payload")
-    )
-    rel = F.regexp_extract(F.col("full"), r"(tracking/api/.*)$", 1)
-    return meta.select(F.when(rel != "", rel).otherwise(F.col("full")).alias("path"), "landed_at", "payload")
-
-
-def read_shipment_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipment CSV exports as landed: every column as text, bound by header name.
-
-    Unknown columns pass through. Each line gets its file's path as ``source_file``
-    and the file's last write as ``landed_at``; ``line_no`` numbers the data lines
-    of each file in file order.
-    """
-    raw = (
-        spark.read.option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("enforceSchema", "false")
-        .option("recursiveFileLookup", "true")
-        .csv(folder)
-    )
-    meta = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_full"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    # A multi-line CSV file is read whole by one task, in file order, so ids rise
-    # along each file; the first id of each file numbers its lines without a sort.
-    firsts = meta.groupBy("_full").agg(F.min("_order").alias("_first"))
-    numbered = meta.join(bounded_broadcast(firsts), "_full").withColumn("line_no", (F.col("_order") - F.col("_first") + 1).cast("int"))
-    rel = F.regexp_extract(F.col("_full"), r"(shipments/batch/.*)$", 1)
-    return numbered.withColumn("source_file", F.when(rel != "", rel).otherwise(F.col("_full"))).drop("_full", "_order", "_first")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMIT_FILE = "_COMMITTED"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path as that system knows it, and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,19 +26,19 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _jvm_fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath, _ = _jvm_fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, hpath, _ = _jvm_fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode()))
     out.close()

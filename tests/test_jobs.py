@@ -153,16 +153,16 @@ def test_raw_file_readers_feed_the_same_pipeline(spark, tmp_path):
     snap_dir.mkdir(parents=True)
     (snap_dir / "10-15-00.json").write_text('{\n  "time": 1777716900,\n  "states": [["a1", "X", "C", 1, 2, 3.0, 4.0]]\n}')
     from freightline.operators import flights as fl
-    from freightline.sources import bronze
+    from freightline.sources import raw_store
 
-    lines = bronze.read_shipment_csv(spark, str(tmp_path / "store" / "shipments"))
-    got = sorted((r.source_file, r.line_no, r.shipment_id, r.remarks, r.extra) for r in lines.collect())
+    lines = raw_store.read_shipment_csv(spark, str(tmp_path / "store" / "shipments"))
+    got = sorted((r.source_file, r.line_no, r.shipment_id, r.remarks, r.others["extra"]) for r in lines.collect())
     assert got == [
         ("shipments/batch/2026/05/02/f1.csv", 1, "SH1", 'a, "b"', "x"),
         ("shipments/batch/2026/05/02/f1.csv", 2, "SH2", None, "y"),
     ]
     assert sh.silver_shipments(lines).count() == 1
-    snaps = bronze.read_snapshot_files(spark, str(tmp_path / "store" / "tracking"))
+    snaps = raw_store.read_snapshot_files(spark, str(tmp_path / "store" / "tracking"))
     assert [r.path for r in snaps.collect()] == ["tracking/api/2026/05/02/10-15-00.json"]
     assert fl.silver_flights(snaps).count() == 1
     from freightline.operators.audit import store_listing
