@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightline.functions.common import shipment_path_date
 from freightline.functions.flights import SILVER_FLIGHT_COLUMNS
-from freightline.operators import aircraft, audit, carriers, changes, gold, graphs, journeys, models, sketches, trends
+from freightline.operators import aircraft, audit, carriers, changes, eta, gold, graphs, journeys, models, sketches, stars, trends
 from freightline.operators import flights as fl
 from freightline.operators import shipments as sh
 from freightline.plans import inputs
 from freightline.plans import refresh as rf
-from freightline.sources import landing
+from freightline.sources import bronze, landing
 from freightline.sources.tables import overwrite_table, read_table_version
 
 # Gold, rankings and headline answers over the newest snapshot and batch.
@@ -506,3 +507,30 @@ def carrier_delivery_curve(spark: SparkSession, root: str) -> DataFrame:
 def landing_store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Files that the store lists or that were taken in, and whether the two agree."""
     return audit.landing_store_reconciliation(inputs.bronze_files(spark, root), inputs.snapshots(spark, root), inputs.shipment_rows(spark, root))
+
+
+def shipment_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered shipments as a fact table with carrier, city and date dimensions, returned with their names."""
+    layout = rf.layout_for(spark, root)
+    columns = ["carrier", "origin", "destination", "planned_delivery", "actual_delivery", "is_delayed", "delay_days", "cost_usd"]
+    overwrite_table(inputs.shipment_versions(spark, root, columns), layout.silver("shipment_versions"))
+    versions = read_table_version(spark, layout.silver("shipment_versions"))
+    names = {"carriers": stars.agreed_names(versions.select("carrier")), "cities": stars.agreed_names(versions.select("origin").union(versions.select("destination")))}
+    tables = {name: stars.named_dimension(agreed) for name, agreed in names.items()}
+    tables["shipments"] = stars.shipment_facts(versions, names["carriers"], names["cities"])
+    for name, table in tables.items():
+        overwrite_table(table, layout.gold(f"star/{name}"))
+    stored = {name: read_table_version(spark, layout.gold(f"star/{name}")) for name in tables}
+    overwrite_table(stars.date_dimension(stored["shipments"]), layout.gold("star/dates"))
+    return stars.with_names(stored["shipments"], stored["carriers"], stored["cities"])
+
+
+def open_shipment_eta(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Predicted delivery date of every shipment in transit at a landing date, by default 14 days before the latest."""
+    rows = inputs.shipment_rows(spark, root)
+    if as_of is None:
+        as_of = rows.agg(F.date_sub(F.max(shipment_path_date(F.col("source_file"))), 14).cast("string")).first()[0] or "1970-01-01"
+    known = bronze.current_shipment_lines(eta.landed_by(rows, as_of))
+    model_dir = rf.layout_for(spark, root).state("delivery_times")
+    overwrite_table(eta.fit_delivery_times(known), model_dir)
+    return eta.open_shipment_eta(known, read_table_version(spark, model_dir), as_of)

@@ -599,3 +599,14 @@ UNION ALL SELECT landing_day, 'delay_by_route', origin, destination, count(*), {
 FROM shipment_days WHERE landing_day IS NOT NULL GROUP BY landing_day, origin, destination
 UNION ALL SELECT landing_day, 'flight_summary', origin_country, flight_status, count(*), {mean2('sum(CAST(velocity_kmh AS DECIMAL(20,4)))', 'count(*)')}
 FROM flight_days WHERE landing_day IS NOT NULL GROUP BY landing_day, origin_country, flight_status"""
+SHIPMENT_STAR_SQL = SHIPMENT_CTES + """,
+names AS (
+  SELECT 'carrier' AS kind, carrier AS spelling FROM versions UNION ALL SELECT 'city', origin FROM versions UNION ALL SELECT 'city', destination FROM versions),
+cleaned AS (SELECT kind, spelling, trim(regexp_replace(nfc_normalize(spelling), '\\s+', ' ', 'g')) AS name FROM names WHERE spelling IS NOT NULL),
+agreed AS (SELECT kind, lower(name) AS folded, name FROM cleaned GROUP BY kind, lower(name), name
+           QUALIFY row_number() OVER (PARTITION BY kind, lower(name) ORDER BY count(*) DESC, name) = 1),
+looked_up AS (SELECT DISTINCT c.kind, c.spelling, a.name FROM cleaned c JOIN agreed a ON a.kind = c.kind AND a.folded = lower(c.name))
+SELECT shipment_id, c.name AS carrier, o.name AS origin, d.name AS destination, CAST(timezone('UTC', planned_delivery) AS DATE) AS planned_date,
+  CAST(timezone('UTC', actual_delivery) AS DATE) AS delivered_date, is_delayed, delay_days, cost_usd
+FROM versions v LEFT JOIN looked_up c ON c.kind = 'carrier' AND c.spelling = v.carrier
+LEFT JOIN looked_up o ON o.kind = 'city' AND o.spelling = v.origin LEFT JOIN looked_up d ON d.kind = 'city' AND d.spelling = v.destination"""

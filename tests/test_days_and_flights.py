@@ -4,8 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from freightline.operators import audit, carriers, journeys
+from freightline.functions.common import utc_date
+from freightline.operators import audit, carriers, eta, journeys, stars
+from freightline.operators import shipments as sh
+from freightline.plans import inputs
+from freightline.plans import queries as q
 from freightline.plans.backfill import rebuild_gold_days
 from freightline.plans.refresh import Layout
 from freightline.streaming import jobs
@@ -90,3 +95,38 @@ def test_an_unreadable_newest_snapshot_empties_silver_until_it_is_replaced(spark
         jobs.run_to_end(jobs.start_snapshots_to_silver(jobs.snapshot_landings(spark, drop), table, bad, checkpoint))
         seen.append(jobs.read_silver_flights(spark, table).count())
     assert seen == [1, 0, 0, 1] and spark.read.parquet(bad).count() == 1
+
+
+def test_spellings_of_one_name_meet(spark):
+    names = [("Málaga",), ("Ma\u0301laga",), ("MÁLAGA",), ("  Málaga \t",), ("New  York",), ("new york",), ("",), (None,), (None,)]
+    agreed = stars.agreed_names(spark.createDataFrame(names, "city string"))
+    assert {(r.spelling, r.name) for r in agreed.collect()} == {
+        ("Málaga", "Málaga"), ("Ma\u0301laga", "Málaga"), ("MÁLAGA", "Málaga"), ("  Málaga \t", "Málaga"),
+        ("New  York", "New York"), ("new york", "New York"), ("", ""), (None, None),
+    }
+    rows = stars.named_dimension(agreed).collect()
+    assert len(rows) == 4 == len({r.key for r in rows}) and {r.name for r in rows} == {"", None, "Málaga", "New York"}
+
+
+def test_a_shipment_is_expected_at_the_median_of_those_that_got_as_old(spark):
+    file = "shipments/batch/2026/05/11/f.csv"
+    done = [line(file, k, f"D{k}", "Alpha", "2026-04-01", f"2026-04-{1 + days:02d}") for k, days in enumerate([0, 0, 0, 0, 4, 6, 8])]
+    waiting = [line(file, 20, "W1", " alpha", "2026-05-08", None), line(file, 21, "W2", "Beta", "2026-05-20", None), line(file, 22, "W3", "Alpha", "2026-01-01", None), line(file, 23, "W4", "Alpha", "x", None)]
+    lines = spark.createDataFrame(done + waiting, LINE)
+    model = eta.fit_delivery_times(spark.createDataFrame(done, LINE))
+    found = {r.shipment_id: str(r.predicted_date) for r in eta.open_shipment_eta(lines, model, "2026-05-11").collect()}
+    assert found == {"W1": "2026-05-14", "W2": "2026-05-20", "W3": "2026-05-11"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_delivery_dates_are_nearer_than_plan_plus_mean_delay(spark, data_dir, fresh_lake, scale):
+    root = f"{data_dir}/{scale}"
+    lines = inputs.current_lines(spark, root)
+    latest = lines.agg(F.max(F.to_date(F.regexp_extract("source_file", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd"))).first()[0]
+    as_of = str(latest - dt.timedelta(days=14))
+    actual = sh.latest_versions(sh.shipment_history_rows(lines)).select("shipment_id", utc_date(F.col("actual_delivery")).alias("actual"))
+    before = sh.latest_versions(sh.shipment_history_rows(eta.landed_by(lines, as_of)))
+    usual, overall = before.groupBy("carrier").agg(F.avg("transit_days").alias("usual")), before.agg(F.avg("transit_days")).first()[0]
+    both = q.open_shipment_eta(spark, root).join(actual.where(F.col("actual") >= as_of), "shipment_id").join(usual, "carrier", "left")
+    error = both.agg(F.avg(F.abs(F.datediff("predicted_date", "actual"))), F.avg(F.abs(F.datediff("planned_date", "actual") + F.coalesce("usual", F.lit(overall)))), F.min("predicted_date")).first()
+    assert error[0] <= error[1] and str(error[2]) >= as_of
