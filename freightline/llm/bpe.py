@@ -2,12 +2,13 @@
 
 A stretch is white space with the run of other characters after it. The tokenizer
 never forms a token across its start, so a text's tokens are those of its stretches
-in turn, and each distinct stretch is worked out once per Python worker.
+in turn. What is worked out for a stretch is remembered for when it comes again.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 
 from freightline.llm.arrays import SPACE, Hasher
 
-#: Distinct stretches that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Places for remembered stretches are a power of two.
+PLACE_BITS = 21
 
 
 @lru_cache(maxsize=2)
@@ -33,22 +34,38 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where stretches begin, in ascending order; the first of each text is where the text begins."""
-    at = np.flatnonzero(SPACE[data[1:]] & (data[:-1] > 0x20)) + 1
-    last = data[at - 1]
-    # Texts aren't split after other white space, which outside ASCII ends in a byte from 0x80 on.
-    wide = np.flatnonzero(last >= 0x80)
-    if len(wide):
-        two, three = data[at[wide] - 2], data[np.maximum(at[wide] - 3, 0)]
-        blank = (two == 0xC2) & ((last[wide] == 0x85) | (last[wide] == 0xA0)) | (three >= 0xE1) & (three <= 0xE3)
-        at = np.delete(at, wide[blank])
-    return np.union1d(at, offsets[:-1][np.diff(offsets) > 0])
+class Memory:
+    """One number for each stretch, by hash. A stretch may take the place of another, which is then forgotten."""
+
+    def __init__(self):
+        self.keys, self.values = np.zeros(1 << PLACE_BITS, np.uint64), np.zeros(1 << PLACE_BITS, np.int64)
 
+    def recall(self, hashes: np.ndarray, learn: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The number of each stretch. ``learn`` gives those of unknown ones, for the places of one example each."""
+        place = (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+        values, new = self.values[place], np.flatnonzero(self.keys[place] != hashes)
+        if len(new):
+            asked, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            learned = learn(new[example])
+            values[new] = learned[which]
+            place = place[new[example]]
+            self.keys[place], self.values[place] = asked, learned
+            wrong = self.keys[place] != asked  # two new stretches for one place
+            self.values[place[~wrong]] = learned[~wrong]
+        return values
 
-def distinct(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Starts, ends and first index by text of all stretches; distinct hashes with an example each, and which one each stretch has."""
-    start = stretches(data, offsets)
+
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the stretches of all texts begin and end, their hashes, and the index of each text's first one."""
+    begins = np.zeros(len(data) + 1, bool)
+    np.logical_and(SPACE[data[1:]], data[:-1] > 0x20, out=begins[1:-1])
+    # Texts aren't split after other white space, which outside ASCII ends in a byte from 0x80 on.
+    wide = np.flatnonzero(begins[1:-1] & (data[:-1] >= 0x80)) + 1
+    if len(wide):
+        last, two, three = data[wide - 1], data[wide - 2], data[np.maximum(wide - 3, 0)]
+        blank = (two == 0xC2) & ((last == 0x85) | (last == 0xA0)) | (three >= 0xE1) & (three <= 0xE3)
+        begins[wide[blank]] = False
+    begins[offsets[:-1]] = True
+    start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))[: len(start)]
-    hashes, example, which = np.unique(Hasher(data).spans(start, end), return_index=True, return_inverse=True)
-    return start, end, np.searchsorted(start, offsets), hashes, np.stack([start[example], end[example]]), which
+    return start, end, Hasher(data).spans(start, end), np.searchsorted(start, offsets)

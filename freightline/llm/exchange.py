@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from freightline.llm.arrays import mix, slices, text_bytes
 
 #: Pairs that a task holds before it passes them on.
-HELD = 2_000_000
+HELD = 1_000_000
 
 
 def buckets(spark: SparkSession) -> int:

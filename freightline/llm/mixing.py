@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightline.llm.storage import stored
+from freightline.sources.bronze import bounded_broadcast
+
 WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -41,27 +44,43 @@ def source_targets(sources: DataFrame, max_repeats: float = 3.0) -> DataFrame:
     )
 
 
+def _with_plan(docs: DataFrame, plan: str, cycle: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
+    """Add one column ``plan`` with the fields size, source_size, target and copies."""
+    size = word_count(F.col("text"))
+    sources = docs.groupBy("source").agg(F.sum(size).alias("source_size"))
+    # Worked out once, and written, so that it can be counted: texts needn't move to meet a small table.
+    targets = stored(source_targets(cycled_weights(sources, cycle), max_repeats).select(F.struct("source", "source_size", "target").alias("its")), "targets")
+    rate = F.when(F.col("its.source_size") > 0, F.col("its.target") / F.col("its.source_size")).otherwise(F.lit(0.0))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
+    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", size.alias("size"))
+    planned = whole.join(bounded_broadcast(targets), F.col("source").eqNullSafe(F.col("its.source")))
+    return planned.select("row.*", F.struct("size", "its.source_size", "its.target", copies.alias("copies")).alias(plan))
+
+
+def _free_name(docs: DataFrame) -> str:
+    name = "plan"
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def with_copies(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to documents with ``doc_id``, ``text`` and ``source``.
 
     A source's rate is its target over its size. Each document gets floor(rate)
     copies, and one more with the probability of the fraction, drawn from a hash of
     the seed, the id and the text, so that reruns agree. Columns of those four names
-    are replaced, and others kept. Only one row per source is shuffled; equal rows
-    get equal draws. An empty table gives an empty table.
+    are replaced, and others kept. Rows that share id and text get equal draws; a null
+    id is like any other. An empty table gives an empty table.
     """
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cycled_weights(sources, cycle), max_repeats).select(F.col("source").alias("_source"), "source_size", "target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return (
-        docs.join(targets, docs["source"].eqNullSafe(targets["_source"]))
-        .drop("_source")
-        .withColumn("copies", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int"))
-    )
+    kept = docs.drop("size", "source_size", "target", "copies")
+    plan = _free_name(kept)
+    return _with_plan(kept, plan, cycle, max_repeats, seed).select(*[F.col(f"`{c}`") for c in kept.columns], f"{plan}.*")
 
 
 def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document as often as ``with_copies`` says, with the columns of ``docs``."""
-    return with_copies(docs, cycle, max_repeats, seed).where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mixed corpus: every document as often as ``with_copies`` says, with its own columns unchanged."""
+    plan = _free_name(docs)
+    planned = _with_plan(docs, plan, cycle, max_repeats, seed).where(F.col(f"{plan}.copies") > 0)
+    return planned.withColumn(plan, F.explode(F.sequence(F.lit(1), f"{plan}.copies"))).drop(plan)

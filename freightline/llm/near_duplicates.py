@@ -298,7 +298,8 @@ def compared_sets(docs: DataFrame, find: FindSets, keys_of: FindSets, percent: i
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("doc_id", "rough", "pieces", "work", "each")), made], ["doc_id", "rough", "pieces", "work", "each", "hashes"])
 
     kinds = "doc_id long, rough long, pieces int, work long, each array<struct<one: int, two: int>>, hashes binary"
-    chosen = docs.join(tasks, "doc_id").select("doc_id", "text", "rough", "pieces", "work", "each").mapInArrow(as_sets, kinds)
+    # The tasks grow with the documents, so the join is by shuffle at any size.
+    chosen = docs.join(tasks.hint("merge"), "doc_id").select("doc_id", "text", "rough", "pieces", "work", "each").mapInArrow(as_sets, kinds)
 
     return sets, member, chosen.select("doc_id", "rough", "work", (F.col("pieces") > 1).alias("large"), F.explode("each").alias("pair"), "hashes")
 

@@ -18,7 +18,7 @@ from freightline.llm.arrays import Hasher, slices, text_bytes, words
 from freightline.llm.learning import Adam, held_out, sample_per_label, sigmoid
 
 PASSAGE = 512
-#: Training takes so many passages of one document at most, spread over it.
+#: Passages of one document that training takes at most, unless told otherwise.
 TRAINED_PASSAGES = 64
 CODE = 16
 
@@ -45,7 +45,8 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     passage = first[text] + (np.arange(len(data)) - offsets[text]) // PASSAGE
     kind = KIND[data].astype(np.int64)
-    pairs = np.bincount(passage[1:] * KINDS * KINDS + kind[:-1] * KINDS + kind[1:], minlength=len(out) * KINDS * KINDS)
+    pair = (passage[1:] * KINDS * KINDS + kind[:-1] * KINDS + kind[1:])[text[1:] == text[:-1]]
+    pairs = np.bincount(pair, minlength=len(out) * KINDS * KINDS)
     out[:, : KINDS * KINDS] = np.sqrt(pairs.reshape(len(out), -1) / np.maximum(np.bincount(passage, minlength=len(out)), 1)[:, None])
     found = words(data, offsets)
     if len(found.start):
@@ -103,8 +104,9 @@ class PassageModel:
             adam.step(self.gradients(np.concatenate(chosen), np.cumsum([0, *map(len, chosen)]), label[rows]))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", documents_per_label: int = 1500) -> PassageModel:
-    """Fit on about ``documents_per_label`` documents for each value of ``label`` (0 or 1).
+def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", documents_per_label: int = 1500, passages_per_document: int = TRAINED_PASSAGES) -> PassageModel:
+    """Fit on about ``documents_per_label`` documents for each value of ``label`` (0 or 1), and on
+    ``passages_per_document`` passages of each at most, spread over its text.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and the label. Held-out documents
     and null labels are not learned from; without labelled documents every score is
@@ -115,7 +117,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label: str = "qualit
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             features, first = passages(*text_bytes(rows.column("text")))
-            kept = [np.unique(np.linspace(a, b - 1, min(b - a, TRAINED_PASSAGES)).astype(int)) for a, b in zip(first[:-1], first[1:])]
+            kept = [np.unique(np.linspace(a, b - 1, min(b - a, passages_per_document)).astype(int)) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.array([features[k].tobytes() for k in kept], pa.binary())], ["doc_id", "label", "features"])
 
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(~held_out(F.col("doc_id")))

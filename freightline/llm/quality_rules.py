@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import Hasher, mix, runs, slices, text_bytes, words
+from freightline.llm.learning import sample_per_label
 
 BINS = 1 << 14
 GRAM = 3
@@ -66,9 +67,13 @@ def rule_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     out["word_chars"] = _grouped(owner, n, points[found.end] - points[found.start])
     out["n_symbols"] = np.diff(np.searchsorted(np.flatnonzero(SYMBOLS[data]), offsets))
 
-    ends = np.union1d(np.flatnonzero(data == 0x0A), offsets[1:][np.diff(offsets) > 0])
-    starts = np.concatenate([[0], ends[:-1]])
-    starts += (starts < len(data)) & (data[np.minimum(starts, len(data) - 1)] == 0x0A) & ~np.isin(starts, offsets[:-1])
+    # Lines begin where texts do and after every line feed.
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:] = data == 0x0A
+    begins[offsets] = True
+    starts = np.flatnonzero(begins[:-1])
+    ends = np.append(starts[1:], len(data))
+    ends -= data[ends - 1] == 0x0A
     full = np.searchsorted(found.start, ends) > np.searchsorted(found.start, starts)
     starts, ends = starts[full], ends[full]
     text = np.searchsorted(offsets, starts, side="right") - 1
@@ -84,23 +89,31 @@ def rule_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> np.ndarray:
-    """Log ratio of each bin's share in trusted documents (by doc_id) to its share in all ``docs``, over every text whole."""
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """How many n-grams of all texts fall into each bin."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BINS), np.int64)
+        total = np.zeros(BINS, np.int64)
         for rows in slices(batches):
-            bins, first = grams(*text_bytes(rows.column("text")))
-            trust = np.repeat(rows.column("trusted").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            total += [np.bincount(bins, minlength=BINS), np.bincount(bins[trust], minlength=BINS)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS, dtype=np.int32)), *map(pa.array, total)], ["bin", "corpus", "target"])
-
-    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    sums = marked.mapInArrow(count, "bin int, corpus long, target long").groupBy("bin").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-    table, shares = sums.toArrow(), np.full((2, BINS), smoothing)
-    for k, name in enumerate(("corpus", "target")):
-        shares[k][table["bin"].to_numpy()] += table[name].to_numpy()
+            total += np.bincount(grams(*text_bytes(rows.column("text")))[0], minlength=BINS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS, dtype=np.int32)), pa.array(total)], ["bin", "grams"])
+
+    table = docs.select("text").mapInArrow(count, "bin int, grams long").groupBy("bin").agg(F.sum("grams").alias("grams")).toArrow()
+    out = np.zeros(BINS, np.int64)
+    out[table["bin"].to_numpy()] = table["grams"].to_numpy()
+    return out
+
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0, trusted_documents: int = 10_000) -> np.ndarray:
+    """Log ratio of each bin's share in trusted documents (by doc_id) to its share in all ``docs``.
+
+    Corpus shares count every text whole. Trusted text is that of about
+    ``trusted_documents`` of the trusted ids, drawn by hash, or of all if there are fewer.
+    """
+    sample = sample_per_label(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "trusted", trusted_documents)
+    # The sample's size doesn't grow with the tables, so it is broadcast.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    shares = np.stack([gram_counts(docs), gram_counts(chosen)]) + smoothing
     shares /= shares.sum(axis=1, keepdims=True)
     return np.log(shares[1] / shares[0]).astype(np.float32)
 
@@ -110,7 +123,8 @@ def apply_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = -0.5) ->
 
     base_failed: under 20 words, or over 30 % of the words in repeated windows. kept:
     not base_failed, and the mean log ratio of the text's n-grams is ``threshold`` or
-    more. Null counts as an empty text, which fails. Other columns are ignored.
+    more. Null counts as an empty text, which fails. Rows with null or repeated ids keep a
+    row each. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,14 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import slices, text_bytes
 from freightline.llm.near_duplicates import compared_sets, shingle_sets
+from freightline.llm.storage import stored
 
-#: A line's id holds its document's id above so many bits of its number.
-LINE_BITS = 24
 #: Counters of token frequencies. Tokens may share one; that costs speed, never a match.
 COUNTERS = 1 << 20
 
@@ -84,17 +83,29 @@ def with_earlier_match(sets: list[np.ndarray], percent: int) -> list[int]:
     return found
 
 
+def _line_starts(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, the number of its first line among all lines of the corpus, and how many it has."""
+    size = F.size(F.split("text", "\n"))
+    sizes = docs.select(F.col("doc_id").cast("long"), size.alias("lines")).where("doc_id IS NOT NULL AND lines > 0").groupBy("doc_id").agg(F.max("lines").alias("lines"))
+    # Sorted parts are written before they are added up, so that all later steps see the same parts.
+    sizes = stored(sizes.sort("doc_id").withColumn("part", F.spark_partition_id()), "line_counts")
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    parts = sizes.groupBy("part").agg(F.sum("lines").alias("lines")).select(F.col("part").alias("its_part"), F.coalesce(F.sum("lines").over(earlier().orderBy("part")), F.lit(0)).alias("part_start"))
+    within = sizes.withColumn("start", F.coalesce(F.sum("lines").over(earlier("part").orderBy("doc_id")), F.lit(0)))
+    return within.join(parts, F.col("part") == F.col("its_part")).select("doc_id", (F.col("start") + F.col("part_start")).alias("start"), "lines")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Rows (doc_id, line) for lines of ``docs`` (doc_id integer, text) that are like an earlier one.
 
     Lines count from 0 and end with a line feed; documents follow by doc_id, which is
-    unique, not negative and under 2**39. Two lines are alike when their sets of words
-    have a Jaccard similarity of ``percent`` / 100 or more. Lines without words, null
-    texts and rows with a null id match nothing; neither do lines after the first 2**24
-    of a document.
+    unique. Two lines are alike when their sets of words have a Jaccard similarity of
+    ``percent`` / 100 or more. Lines without words, null texts and rows with a null id
+    match nothing.
     """
-    split = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = split.where((F.col("line") < 1 << LINE_BITS) & F.col("text").rlike(r"[^\x20\x09-\x0D]")).select((F.shiftleft("doc_id", LINE_BITS) + F.col("line")).alias("doc_id"), "text")
+    starts = stored(_line_starts(docs), "line_starts")
+    split = docs.select(F.col("doc_id").cast("long"), "text").join(starts, "doc_id").select("start", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = split.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select((F.col("start") + F.col("line")).alias("doc_id"), "text")
     rarity = lines.sparkSession.sparkContext.broadcast(token_rarity(lines))
 
     def prefix_tokens(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +128,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     alike = chosen.groupBy("large", "work", "pair").applyInArrow(match, "doc_id long")
     # Of equal sets, all lines but the first match it; the first may match another set.
     found = alike.unionByName(member.where("doc_id != first").select("doc_id")).distinct()
-    return found.select(F.shiftright("doc_id", LINE_BITS).alias("doc_id"), F.col("doc_id").bitwiseAND((1 << LINE_BITS) - 1).cast("int").alias("line"))
+    places = starts.select("doc_id", F.posexplode(F.sequence("start", F.col("start") + F.col("lines") - 1)).alias("line", "number"))
+    return places.join(found.withColumnRenamed("doc_id", "number"), "number").select("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -33,7 +33,7 @@ MARKER = 30
 #: Windows that a stretch covers at most.
 COVERED = 24
 #: Bytes of stretches that a task holds before it passes them on.
-HELD_BYTES = 16 << 20
+HELD_BYTES = 8 << 20
 #: Stretches sorted at once, but for more that share one marker.
 SORTED = 4_000
 

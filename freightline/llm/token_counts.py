@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from freightline.llm.arrays import Hasher, mix, slices, text_bytes
-from freightline.llm.bpe import REMEMBERED, distinct, load_tokenizer
+from freightline.llm.bpe import Memory, load_tokenizer, stretches
 
 
 #: Bytes of pieces whose tables are made side by side; longer pieces are done one by one.
 SIDE_BY_SIDE = 48
-#: Remembered token pairs are a power of two.
+#: Remembered pairs of tokens are a power of two.
 PAIR_BITS = 21
 
 LETTER, DIGIT, OTHER, BLANK, HARD = range(5)
@@ -54,7 +55,7 @@ class PrefixCounter:
         self.alphabet = _bytes_of_alphabet()
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, int] = {}
+        self.memory, self.automaton, self.known_pairs = Memory(), None, {}
         size = max(self.vocabulary.values()) + 1
         self.tokens = [""] * (size + 1)  # the last stands for the start of a piece
         for token, i in self.vocabulary.items():
@@ -130,9 +131,37 @@ class PrefixCounter:
 
     def piece(self, piece: str) -> list[int]:
         """Token counts of the prefixes of one piece in the tokenizer's byte alphabet: one entry per byte, after a 0."""
+        if len(piece) > SIDE_BY_SIDE:
+            return self._long_piece(piece)
         data = np.frombuffer(bytes(map(self.alphabet.get, piece)), np.uint8)
         return self.tables(data, np.array([0]), np.array([len(data)]))[0].tolist()
 
+    def _long_piece(self, piece: str) -> list[int]:
+        """As ``piece``; an automaton of the vocabulary finds the tokens that end at each byte, so time grows with the length alone."""
+        if self.automaton is None:
+            self.automaton = ahocorasick.Automaton()
+            for i, token in enumerate(self.tokens):
+                if token:
+                    self.automaton.add_word(token, i)
+            self.automaton.make_automaton()
+        counts, last = [0] + [-1] * len(piece), [len(self.tokens) - 1] * (len(piece) + 1)
+        for at, token in self.automaton.iter(piece):
+            stop, begin = at + 1, at + 1 - len(self.tokens[token])
+            if counts[stop] < 0 <= counts[begin]:
+                pair = last[begin] << 32 | token
+                apart = self.known_pairs.get(pair)
+                if apart is None:
+                    if len(self.known_pairs) >> PAIR_BITS:
+                        self.known_pairs.clear()
+                    left = self.tokens[last[begin]]
+                    found = self.merges.encode(left + self.tokens[token], add_special_tokens=False).ids
+                    apart = self.known_pairs[pair] = found == ([last[begin], token] if left else [token])
+                if apart:
+                    counts[stop], last[stop] = counts[begin] + 1, token
+        if min(counts) < 0:
+            raise ValueError("the vocabulary can't spell this text")
+        return counts
+
     def _easy(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of stretches made of one blank at most, letters, digits and signs; and which ones are such."""
         size = end - start
@@ -218,17 +247,15 @@ class PrefixCounter:
         """Tokens of each text of a byte array."""
         if not len(data):
             return np.zeros(len(offsets) - 1, np.int64)
-        _, _, first, hashes, (start, end), which = distinct(data, offsets)
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        counts = np.fromiter((self.known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
-        new = np.flatnonzero(counts < 0)
-        if len(new):
-            counts[new], easy = self._easy(data, start[new], end[new])
-            for i in new[~easy]:
-                counts[i] = self.count(data[start[i] : end[i]].tobytes().decode())
-            self.known.update(zip(hashes[new].tolist(), counts[new].tolist()))
-        return np.diff(np.concatenate([[0], np.cumsum(counts[which])])[first])
+        start, end, hashes, first = stretches(data, offsets)
+
+        def learn(rows: np.ndarray) -> np.ndarray:
+            counts, easy = self._easy(data, start[rows], end[rows])
+            for i in np.flatnonzero(~easy):
+                counts[i] = self.count(data[start[rows[i]] : end[rows[i]]].tobytes().decode())
+            return counts
+
+        return np.diff(np.concatenate([[0], np.cumsum(self.memory.recall(hashes, learn))])[first])
 
 
 @lru_cache(maxsize=2)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import slices, text_bytes
-from freightline.llm.bpe import REMEMBERED, distinct, load_tokenizer
+from freightline.llm.bpe import Memory, load_tokenizer, stretches
 
 SCALE = 20
 LOW = np.uint64(1 << 31)
@@ -30,6 +31,8 @@ MASK = np.uint64((1 << SCALE) - 1)
 BLOCK_TOKENS = 1 << 19
 SEGMENT_TOKENS = 1 << 21
 LANES = 4096
+#: Ids that a worker remembers before it starts anew.
+REMEMBERED_IDS = 1 << 23
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,45 +87,38 @@ def decode_block(data: bytes, n: int, shares: np.ndarray, place: np.ndarray) ->
 
 
 class Encoder:
-    """Token ids of whole texts; each distinct stretch goes through the tokenizers library once."""
+    """Token ids of whole texts; a remembered stretch doesn't go through the tokenizers library again."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.empty(1 << 20, np.int32), 0
-        self.ends = np.zeros(REMEMBERED * 2, np.int64)
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        new, n = np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum()), len(self.known)
-        if self.used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.empty(self.used + 2 * len(new), np.int32)])
-        if n + len(found) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(n + len(found), np.int64)])
-        self.ids[self.used : self.used + len(new)] = new
-        self.ends[n + 1 : n + 1 + len(found)] = self.used + np.cumsum(sizes)
-        self.used += len(new)
-        self.known.update(zip(hashes, range(n, n + len(found))))
+        self.memory, self.ids, self.used = Memory(), np.empty(1 << 20, np.int32), 0
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and how many each text has."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
-        _, _, first, hashes, (start, end), which = distinct(data, offsets)
-        if len(self.known) >= REMEMBERED:
+        if self.used > REMEMBERED_IDS:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        if new:
-            self._learn([keys[i] for i in new], [data[start[i] : end[i]].tobytes().decode() for i in new])
-        slot = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
-        begin = self.ends[slot]
-        total = np.concatenate([[0], np.cumsum(self.ends[slot + 1] - begin)])
-        ids = self.ids[np.repeat(begin - total[:-1], np.diff(total)) + np.arange(total[-1])]
+        start, end, hashes, first = stretches(data, offsets)
+
+        def learn(rows: np.ndarray) -> np.ndarray:
+            texts = [data[a:b].tobytes().decode() for a, b in zip(start[rows].tolist(), end[rows].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            begin, total = self.used + np.cumsum(sizes) - sizes, int(sizes.sum())
+            if self.used + total > len(self.ids):
+                self.ids = np.concatenate([self.ids[: self.used], np.empty(self.used + 2 * total, np.int32)])
+            self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), np.int32, total)
+            self.used += total
+            return begin << 32 | sizes
+
+        place = self.memory.recall(hashes, learn)
+        begin, sizes = place >> 32, place & 0xFFFFFFFF
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(begin - total[:-1], sizes) + np.arange(total[-1])]
         return ids, np.diff(total[first])
 
 
