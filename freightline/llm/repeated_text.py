@@ -34,6 +34,8 @@ MARKER = 30
 COVERED = 24
 #: Bytes of stretches that a task holds before it passes them on.
 HELD_BYTES = 8 << 20
+#: Longer than any text.
+FAR = 1 << 40
 #: Stretches sorted at once, but for more that share one marker.
 SORTED = 4_000
 
@@ -183,19 +185,26 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(every.markers, kind="stable")
         groups = np.split(order, np.flatnonzero(np.diff(every.markers[order])) + 1)
         batch: list[np.ndarray] = []
-        for k, group in enumerate([*groups, None]):
+        held = 0
+        for group in [*groups, None]:
             if group is not None and len(group) > 1:
                 batch.append(group)
-            if batch and (group is None or sum(map(len, batch)) >= SORTED):
+                held += len(group)
+            if batch and (group is None or held >= SORTED):
                 some = every.take(np.concatenate(batch))
                 end = np.cumsum(some.sizes)
                 string, begin = earliest_holders(some.data, end - some.sizes, end, some.ids)
                 start = some.starts[string] + begin - (end - some.sizes)[string]
                 spans.append(np.stack([some.ids[string], start, start + LENGTH]))
-                batch = []
+                batch, held = [], 0
         ids, start, end = np.concatenate(spans, axis=1)
         order = np.lexsort((start, ids))
-        found = [(d, np.stack(_joined(a, b), axis=1)) for d, (a, b) in by_document(ids[order], start[order], end[order])]
+        ids = ids[order]
+        # Each document's places get a range of their own, so that all are joined at once.
+        shift = np.cumsum(np.append(False, np.diff(ids) != 0)[: len(ids)]) * FAR
+        start, end = _joined(start[order] + shift, end[order] + shift)
+        spans = np.stack([start % FAR, end % FAR], axis=1)
+        found = [(d, s) for d, (s,) in by_document(ids[np.searchsorted(shift, start // FAR * FAR)], spans)]
         return pa.table({"id": pa.array([d for d, _ in found], pa.int64()), "spans": pa.array([s.tobytes() for _, s in found], pa.binary())})
 
     packed = marked.mapInArrow(pack, "part int, markers binary, ids binary, starts binary, sizes binary, data binary, removed binary")
@@ -205,8 +214,8 @@ def _repeated_spans(marked: DataFrame, parts: int) -> DataFrame:
 def _joined(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans in order of start, with those that touch or overlap made one."""
     reach = np.maximum.accumulate(end)
-    new = np.append(True, start[1:] > reach[:-1])
-    return start[new], reach[np.append(new[1:], True)]
+    new = np.append(True, start[1:] > reach[:-1])[: len(start)]
+    return start[new], reach[np.append(new[1:], True)[: len(start)]]
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
