@@ -29,7 +29,9 @@ from freightline.llm.arrays import Hasher, mix, slices, text_bytes
 from freightline.llm.exchange import by_document, buckets, from_planes, planes, shared_keys, split
 
 LENGTH = 50
-MARKER = 30
+MARKER = 24
+#: Markers are hashes of so many bits. Unlike strings with one marker are told apart when they are sorted.
+MARKER_BITS = 48
 #: Windows that a stretch covers at most.
 COVERED = 24
 #: Bytes of stretches that a task holds before it passes them on.
@@ -47,7 +49,7 @@ def marked_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if n <= 0:
         return none.astype(np.uint64), none, none, none
     at = np.arange(len(data) - MARKER + 1)
-    least = Hasher(data).spans(at, at + MARKER)
+    least = Hasher(data).spans(at, at + MARKER) >> np.uint64(64 - MARKER_BITS)
     width, reach = 1, LENGTH - MARKER + 1
     while width * 2 <= reach:
         least = np.minimum(least[:-width], least[width:])
