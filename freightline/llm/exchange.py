@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +43,18 @@ def split(keys: np.ndarray, parts: int) -> list[np.ndarray]:
 
 
 def numbers(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    """All values of a column of packed arrays."""
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[column].to_pylist() if x)])
+    """All values of a column of ``planes``."""
+    return np.concatenate([np.zeros(0, kind), *(from_planes(x, kind) for x in table[column].to_pylist() if x)])
 
 
 def planes(values: np.ndarray) -> bytes:
-    """64-bit values with all first bytes first, then all second ones, and so on: small or sorted values compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers with all first bytes first, then all second ones, and so on, compressed: small or sorted ones take little space."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def by_document(ids: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
@@ -84,7 +86,7 @@ def shared_keys(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
             size = np.diff(np.append(np.flatnonzero(head), len(head)))
             known = np.array_split(np.flatnonzero(np.repeat(size > 1, size)), parts)
             one, its, many = keys[head], ids[head], (size > 1).astype(np.uint8)
-            return pa.RecordBatch.from_pylist([{"part": p, "keys": planes(one[c]), "ids": planes(its[c]), "many": many[c].tobytes(), "known": planes(keys[known[p]]), "owners": planes(ids[known[p]])} for p, c in enumerate(split(mix(one), parts))], schema)
+            return pa.RecordBatch.from_pylist([{"part": p, "keys": planes(one[c]), "ids": planes(its[c]), "many": planes(many[c]), "known": planes(keys[known[p]]), "owners": planes(ids[known[p]])} for p, c in enumerate(split(mix(one), parts))], schema)
 
         for rows in slices(batches):
             keys, text = find(*text_bytes(rows.column("text")))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.llm.arrays import Hasher, mix, runs, slices, text_bytes, words
-from freightline.llm.exchange import buckets, numbers, shared_keys, split
+from freightline.llm.exchange import buckets, from_planes, numbers, planes, shared_keys, split
 from freightline.llm.storage import stored
 from freightline.operators.components import component_stars
 
@@ -236,13 +236,14 @@ def _provisional_links(found: DataFrame, percent: int) -> DataFrame:
             for p, chosen in enumerate(split(mix(every), parts)):
                 if len(chosen):
                     rows, which = np.unique(owner[chosen], return_inverse=True)
-                    out.append({"part": p, "keys": every[chosen].tobytes(), "rows": which.tobytes(), "ids": ids[rows].tobytes(), "sizes": sizes[rows].tobytes(), "points": points[rows].tobytes()})
+                    out.append({"part": p, "keys": planes(every[chosen]), "rows": planes(which), "ids": planes(ids[rows]), "sizes": planes(sizes[rows]), "points": planes(points[rows].ravel())})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     def link(table: pa.Table) -> pa.Table:
-        before = np.cumsum([0, *(len(x) // 8 for x in table["ids"].to_pylist())])
-        rows = np.concatenate([np.frombuffer(x, np.int64) + b for x, b in zip(table["rows"].to_pylist(), before)])
-        keys, ids, sizes = numbers(table, "keys", np.uint64), numbers(table, "ids", np.int64), numbers(table, "sizes", np.int64)
+        ids = [from_planes(x, np.int64) for x in table["ids"].to_pylist()]
+        before = np.cumsum([0, *map(len, ids)])
+        rows = np.concatenate([from_planes(x, np.int64) + b for x, b in zip(table["rows"].to_pylist(), before)])
+        keys, ids, sizes = numbers(table, "keys", np.uint64), np.concatenate(ids), numbers(table, "sizes", np.int64)
         points = numbers(table, "points", np.int32).reshape(-1, DIMENSIONS)
         order = np.argsort(keys, kind="stable")
         begin = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
