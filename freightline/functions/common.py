@@ -80,8 +80,8 @@ def shipment_file_name(path: Column) -> Column:
 
 
 def shipment_path_date(path: Column) -> Column:
-    """Landing date (DATE) in a shipment batch path."""
-    return F.to_date(path_date(path, SHIPMENT_PATH_PATTERN))
+    """Landing date (DATE) in a shipment batch path; NULL without a valid one."""
+    return F.try_to_date(path_date(path, SHIPMENT_PATH_PATTERN), "yyyy-MM-dd")
 
 
 def stable_uniform(key: Column, seed: int) -> Column:

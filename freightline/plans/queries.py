@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightline.functions.common import shipment_path_date
 from freightline.functions.flights import SILVER_FLIGHT_COLUMNS
-from freightline.operators import aircraft, audit, carriers, changes, eta, gold, graphs, journeys, models, sketches, stars, trends
+from freightline.operators import aircraft, alerts, audit, carriers, changes, eta, gold, graphs, journeys, models, proximity, repairs, sketches, stars, training, trends
 from freightline.operators import flights as fl
 from freightline.operators import shipments as sh
 from freightline.plans import inputs
@@ -534,3 +534,46 @@ def open_shipment_eta(spark: SparkSession, root: str, as_of: str | None = None)
     model_dir = rf.layout_for(spark, root).state("delivery_times")
     overwrite_table(eta.fit_delivery_times(known), model_dir)
     return eta.open_shipment_eta(known, read_table_version(spark, model_dir), as_of)
+
+
+def repair_quarantined_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of delivered shipments that other lines complete, as a table; the rest stays in quarantine."""
+    layout = rf.layout_for(spark, root)
+    overwrite_table(repairs.try_repairs(inputs.current_lines(spark, root)), layout.state("tried_repairs"))
+    tried = read_table_version(spark, layout.state("tried_repairs"))
+    overwrite_table(tried.where("repaired").select(*repairs.REPAIRED_COLUMNS), layout.silver("repaired_shipments"))
+    overwrite_table(tried.where("NOT repaired").select("source_file", "line_no", "shipment_id", "reason", "raw_value"), layout.quarantine("unrepaired_shipments"))
+    return read_table_version(spark, layout.silver("repaired_shipments"))
+
+
+def shipment_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, invalid, distinct and most frequent values of every shipment field per landing day."""
+    return repairs.field_profile(inputs.current_lines(spark, root))
+
+
+def overdue_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """When each shipment was overdue, from all files at once."""
+    dated = inputs.current_lines(spark, root).withColumn("landing_day", shipment_path_date(F.col("source_file"))).where("landing_day IS NOT NULL")
+    return alerts.overdue_runs(alerts.daily_last_lines(dated))
+
+
+def delay_training_table(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows for delay models, written as a table and read back."""
+    layout = rf.layout_for(spark, root)
+    overwrite_table(training.delay_training_rows(inputs.current_lines(spark, root)), layout.gold("delay_training"))
+    return read_table_version(spark, layout.gold("delay_training"))
+
+
+def aircraft_close_pairs(spark: SparkSession, root: str, max_km: float = 50, max_ft: float = 1000) -> DataFrame:
+    """Pairs of airborne aircraft near each other at nearly the same height, in every snapshot."""
+    return proximity.close_pairs(inputs.flight_history(spark, root), max_km, max_ft)
+
+
+def lane_adjusted_carrier_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Each carrier's delays compared with those of the other carriers on its lanes."""
+    return carriers.lane_adjusted_delay(shipment_star_schema(spark, root))
+
+
+def delay_remark_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words in the remarks of delivered shipments, and how often they go with a delay."""
+    return carriers.remark_words(inputs.shipment_versions(spark, root, ["remarks", "is_delayed"]))

@@ -610,3 +610,84 @@ SELECT shipment_id, c.name AS carrier, o.name AS origin, d.name AS destination,
   CAST(timezone('UTC', actual_delivery) AS DATE) AS delivered_date, is_delayed, delay_days, cost_usd
 FROM versions v LEFT JOIN looked_up c ON c.kind = 'carrier' AND c.spelling = v.carrier
 LEFT JOIN looked_up o ON o.kind = 'city' AND o.spelling = v.origin LEFT JOIN looked_up d ON d.kind = 'city' AND d.spelling = v.destination"""
+
+# Repairs, alerts, training rows and what goes with delays.
+_LANDING_DAY = "CAST(try_strptime(regexp_extract(source_file, '^shipments/batch/(\\d{4}/\\d{2}/\\d{2})/[^/]+$', 1), '%Y/%m/%d') AS DATE)"
+REPAIRED_SHIPMENT_LINES_SQL = SHIPMENT_CTES + """,
+readable AS (SELECT *, coalesce(planned_ts, CASE WHEN regexp_full_match(planned_delivery, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(planned_delivery, '%d/%m/%Y') END) AS planned FROM typed),
+carriers AS (SELECT shipment_id, carrier FROM readable WHERE carrier IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1),
+plans AS (SELECT shipment_id, planned FROM readable WHERE planned IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1),
+repaired AS (
+  SELECT source_file, line_no, r.shipment_id, coalesce(r.carrier, c.carrier) AS carrier, coalesce(r.planned, p.planned) AS planned, actual_ts
+  FROM readable r LEFT JOIN carriers c ON c.shipment_id = r.shipment_id LEFT JOIN plans p ON p.shipment_id = r.shipment_id
+  WHERE r.shipment_id IS NOT NULL AND actual_ts IS NOT NULL AND (r.carrier IS NULL OR planned_ts IS NULL))
+SELECT source_file, line_no, shipment_id, carrier, timezone('UTC', planned) AS planned_delivery, timezone('UTC', actual_ts) AS actual_delivery,
+  actual_ts > planned AS is_delayed, CAST(CASE WHEN actual_ts > planned THEN date_diff('day', CAST(planned AS DATE), CAST(actual_ts AS DATE)) ELSE 0 END AS INTEGER) AS delay_days
+FROM repaired WHERE carrier IS NOT NULL AND planned IS NOT NULL"""
+OVERDUE_ALERTS_SQL = SHIPMENT_CTES + f""",
+dated AS (SELECT *, {_LANDING_DAY} AS landing_day FROM typed),
+days AS (SELECT landing_day AS day, row_number() OVER (ORDER BY landing_day) AS n FROM dated WHERE landing_day IS NOT NULL GROUP BY landing_day),
+standing AS (
+  SELECT day, n, shipment_id, carrier, actual_ts, CAST(planned_ts AS DATE) AS planned_date FROM days JOIN dated ON landing_day <= day WHERE shipment_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY day, shipment_id ORDER BY landed_at DESC, line_no DESC, source_file DESC) = 1),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY shipment_id ORDER BY n) AS run FROM standing WHERE actual_ts IS NULL AND planned_date < day),
+alerts AS (SELECT shipment_id, min(day) AS raised_on, max(n) AS last, min(n) AS first FROM runs GROUP BY shipment_id, run)
+SELECT a.shipment_id, raised_on, d.day AS cleared_on, r.carrier, r.planned_date
+FROM alerts a JOIN runs r ON r.shipment_id = a.shipment_id AND r.n = a.first LEFT JOIN days d ON d.n = a.last + 1"""
+DELAY_TRAINING_SQL = SHIPMENT_CTES + f""",
+dated AS (SELECT *, {_LANDING_DAY} AS day FROM typed WHERE shipment_id IS NOT NULL AND {_LANDING_DAY} IS NOT NULL),
+firsts AS (SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY day, source_file, line_no) = 1),
+outcomes AS (
+  SELECT *, actual_ts > planned_ts AS is_delayed FROM dated WHERE carrier IS NOT NULL AND planned_ts IS NOT NULL AND actual_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY day, source_file, line_no) = 1),
+by_carrier AS (SELECT f.shipment_id, count(*) AS n, count(*) FILTER (WHERE is_delayed) AS d FROM firsts f JOIN outcomes o ON o.carrier = f.carrier AND o.day < f.day GROUP BY 1),
+by_lane AS (SELECT f.shipment_id, count(*) AS n, count(*) FILTER (WHERE is_delayed) AS d
+            FROM firsts f JOIN outcomes o ON o.origin = f.origin AND o.destination = f.destination AND o.day < f.day GROUP BY 1)
+SELECT f.shipment_id, f.day AS known_on, f.carrier, f.origin, f.destination, coalesce(c.n, 0) AS carrier_delivered, coalesce(c.d, 0) AS carrier_delayed,
+  coalesce(l.n, 0) AS lane_delivered, coalesce(l.d, 0) AS lane_delayed, o.is_delayed
+FROM firsts f LEFT JOIN by_carrier c ON c.shipment_id = f.shipment_id LEFT JOIN by_lane l ON l.shipment_id = f.shipment_id LEFT JOIN outcomes o ON o.shipment_id = f.shipment_id"""
+
+
+def _profile(field: str, typed: str | None = None) -> str:
+    invalid = f"count(*) FILTER (WHERE {field} IS NOT NULL AND {typed} IS NULL)" if typed else "0"
+    return f"""SELECT {_LANDING_DAY} AS landing_day, '{field}' AS field, count(*) AS lines, count(*) - count({field}) AS missing, {invalid} AS invalid,
+  count(DISTINCT {field}) AS distinct_values FROM typed GROUP BY 1"""
+
+
+_FIELDS = {
+    "shipment_id": None, "carrier": None, "origin": None, "destination": None, "planned_delivery": "planned_ts",
+    "actual_delivery": "actual_ts", "cost_usd": "cost_dec", "weight_kg": None, "service_level": None, "remarks": None,
+}
+SHIPMENT_FIELD_PROFILE_SQL = SHIPMENT_CTES + f""",
+profiles AS ({' UNION ALL '.join(_profile(f, t) for f, t in _FIELDS.items())}),
+tops AS (SELECT * FROM ({' UNION ALL '.join(f"SELECT {_LANDING_DAY} AS landing_day, '{f}' AS field, {f} AS value, count(*) AS times FROM typed WHERE {f} IS NOT NULL GROUP BY 1, 3" for f in _FIELDS)})
+         QUALIFY row_number() OVER (PARTITION BY landing_day, field ORDER BY times DESC, value) = 1)
+SELECT p.*, t.value AS top_value, coalesce(t.times, 0) AS top_count
+FROM profiles p LEFT JOIN tops t ON t.field = p.field AND t.landing_day IS NOT DISTINCT FROM p.landing_day"""
+AIRCRAFT_CLOSE_PAIRS_SQL = FLIGHT_CTES + f""",
+seen AS (SELECT * FROM history WHERE flight_status <> 'Landed' AND altitude_ft IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180),
+pairs AS (
+  SELECT a.path, a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.snapshot_timestamp,
+    2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km,
+    {round2_double('abs(a.altitude_ft - b.altitude_ft)')} AS altitude_gap_ft
+  FROM seen a JOIN seen b ON a.path = b.path AND a.icao24 < b.icao24 AND abs(a.altitude_ft - b.altitude_ft) < 1001)
+SELECT * FROM pairs WHERE distance_km <= 50 AND altitude_gap_ft <= 1000
+QUALIFY row_number() OVER (PARTITION BY path, icao24_a, icao24_b ORDER BY distance_km, altitude_gap_ft) = 1"""
+LANE_ADJUSTED_DELAY_SQL = f"""
+WITH star AS ({SHIPMENT_STAR_SQL}),
+numbered AS (SELECT *, row_number() OVER () AS n FROM star),
+lanes AS (SELECT origin, destination, carrier, count(*) AS n, count(*) FILTER (WHERE is_delayed) AS late FROM star GROUP BY ALL),
+expected AS (
+  SELECT s.*, sum(l.late) / sum(l.n) AS share FROM numbered s LEFT JOIN lanes l
+  ON l.origin IS NOT DISTINCT FROM s.origin AND l.destination IS NOT DISTINCT FROM s.destination AND l.carrier <> s.carrier GROUP BY ALL)
+SELECT carrier, count(*) AS shipments, count(share) AS comparable, count(*) FILTER (WHERE is_delayed AND share IS NOT NULL) AS delayed,
+  coalesce(sum(share), 0) AS expected_delayed, count(*) FILTER (WHERE is_delayed AND share IS NOT NULL) / nullif(sum(share), 0) AS delay_index
+FROM expected GROUP BY carrier"""
+DELAY_REMARK_WORDS_SQL = SHIPMENT_CTES + f""",
+words AS (SELECT is_delayed, unnest(list_distinct(regexp_extract_all(nfc_normalize(lower(remarks)), '\\p{{L}}[\\p{{L}}\\p{{M}}]*'))) AS word FROM versions WHERE remarks IS NOT NULL)
+SELECT word, count(*) AS shipments, count(*) FILTER (WHERE is_delayed) AS delayed, {pct('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS delay_rate_pct,
+  count(*) FILTER (WHERE is_delayed) / count(*) / nullif((SELECT avg(CAST(is_delayed AS INTEGER)) FROM versions WHERE remarks IS NOT NULL), 0) AS lift
+FROM words GROUP BY word"""
