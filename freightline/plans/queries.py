@@ -265,7 +265,8 @@ def duplicate_aircraft_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def country_hourly_airborne(spark: SparkSession, root: str) -> DataFrame:
     """Mean airborne aircraft per origin country and UTC hour of day."""
-    return aircraft.country_hourly_airborne(inputs.flight_history(spark, root))
+    polls = audit.timed_snapshots(inputs.current_snapshots(spark, root).select("path", "payload")).select("path", "snapshot_timestamp")
+    return aircraft.country_hourly_airborne(inputs.flight_history(spark, root), polls)
 
 
 def flight_quarantine(spark: SparkSession, root: str) -> DataFrame:

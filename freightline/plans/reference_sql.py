@@ -532,8 +532,8 @@ SELECT origin, destination, CAST(date_trunc('week', planned_day) AS DATE) AS wee
 FROM versions WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY ALL"""
 COUNTRY_HOURLY_AIRBORNE_SQL = FLIGHT_CTES + f""",
 t AS (SELECT *, CAST((snapshot_timestamp % 86400) // 3600 AS INTEGER) AS hour_utc FROM history WHERE snapshot_timestamp > 0),
-h AS (SELECT hour_utc, count(DISTINCT path) AS snapshots FROM t GROUP BY hour_utc),
-a AS (SELECT hour_utc, origin_country, count(*) AS airborne_observations FROM t WHERE flight_status <> 'Landed' GROUP BY ALL)
+h AS (SELECT CAST((snapshot_timestamp % 86400) // 3600 AS INTEGER) AS hour_utc, count(*) AS snapshots FROM envelopes WHERE snapshot_timestamp > 0 GROUP BY 1),
+a AS (SELECT hour_utc, origin_country, count(DISTINCT (path, icao24)) AS airborne_observations FROM t WHERE flight_status <> 'Landed' GROUP BY ALL)
 SELECT origin_country, hour_utc, snapshots, airborne_observations,
   CAST((2 * CAST(airborne_observations AS HUGEINT) * 100 + snapshots) // (2 * snapshots) AS DOUBLE) / 100 AS avg_airborne
 FROM a JOIN h USING (hour_utc)"""

@@ -52,6 +52,17 @@ def test_approx_speed_quantiles_ranks(spark, root):
             assert _rank_ok(vals, v, qq)
 
 
+def test_approx_cost_quantiles_ranks(spark, root):
+    costs = defaultdict(list)
+    for r in inputs.shipment_versions(spark, root, ["carrier", "cost_usd"]).where("cost_usd IS NOT NULL").collect():
+        costs[r.carrier].append(r.cost_usd)
+    found = q.approx_cost_quantiles_by_carrier(spark, root).collect()
+    assert {r.carrier: r.shipments for r in found} == {c: len(v) for c, v in costs.items()}
+    for r in found:
+        assert r.p50_cost_usd <= r.p95_cost_usd
+        assert _rank_ok(costs[r.carrier], r.p50_cost_usd, 0.5) and _rank_ok(costs[r.carrier], r.p95_cost_usd, 0.95)
+
+
 def test_heavy_hitters_cover_every_big_route(spark, root):
     routes = Counter(
         (r.origin, r.destination)
