@@ -34,7 +34,7 @@ ARRAY_PARTS = 1024
 #: Words of the lines that one task compares; larger groups are done in pieces, each against each.
 PIECE = 4_000_000
 #: Up to this size, all lines that share a word are compared side by side.
-FEW = 32
+FEW = 512
 KEY_BYTES = 5
 
 
@@ -151,7 +151,7 @@ def _signed_lines(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame
 
 
 class Postings(NamedTuple):
-    """Prefix words of lines, sorted by word."""
+    """Prefix words of lines, sorted by word and the line's size."""
 
     key: np.ndarray
     number: np.ndarray
@@ -175,22 +175,29 @@ def connecting_pairs(rows: Postings, percent: int) -> np.ndarray:
     pairs = [np.zeros((0, 2), np.int64)]
     at = np.flatnonzero(np.repeat((size > 1) & (size <= FEW), size))
     end = np.repeat(begin + size, size)
+    known = np.arange(len(rows.key))  # a posting that this one is connected with
     for step in range(1, FEW):
         at = at[at + step < end[at]]
-        good = at[rows.may_match(at, at + step, percent)]
+        # Sizes ascend, so what is too long now stays so.
+        at = at[100 * rows.size[at] >= percent * rows.size[at + step]]
+        if not len(at):
+            break
+        good = at[known[at] != known[at + step]]
+        good = good[rows.may_match(good, good + step, percent)]
         pairs.append(np.stack([good, good + step], axis=1))
+        known[good + step] = known[good]
+        known[at] = known[known[at]]
     for start, n in zip(begin[size > FEW].tolist(), size[size > FEW].tolist()):
         # Near copies are soon connected, and then need no more comparing.
-        group, labels = np.arange(start, start + n), np.arange(n)
+        labels, sizes = np.arange(n), rows.size[start : start + n]
+        fits = np.searchsorted(sizes * percent, 100 * sizes, side="right")
         for k in range(n - 1):
-            rest = k + 1 + np.flatnonzero(labels[k + 1 :] != labels[k])
-            if not len(rest) and (labels == labels[0]).all():
-                break
-            near = rest[rows.may_match(start + k, group[rest], percent)]
+            rest = k + 1 + np.flatnonzero(labels[k + 1 : fits[k]] != labels[k])
+            near = start + rest[rows.may_match(start + k, start + rest, percent)] if len(rest) else rest
             if len(near):
-                near = near[np.unique(labels[near], return_index=True)[1]]
-                pairs.append(np.stack([np.full(len(near), start + k), group[near]], axis=1))
-                labels[np.isin(labels, labels[near])] = labels[k]
+                near = near[np.unique(labels[near - start], return_index=True)[1]]
+                pairs.append(np.stack([np.full(len(near), start + k), near], axis=1))
+                labels[np.isin(labels, labels[near - start])] = labels[k]
     return np.concatenate(pairs)
 
 
@@ -224,7 +231,7 @@ def _links(firsts: DataFrame, percent: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         rows = Postings(*(numbers(table, c, kind) for c, kind in kinds.items()))
-        order = np.argsort(rows.key, kind="stable")
+        order = np.lexsort((rows.size, rows.key))
         rows = Postings(*(x[order] for x in rows))
         rows = rows._replace(size=rows.size.astype(np.int64), place=rows.place.astype(np.int64))
         a, b = connecting_pairs(rows, percent).T

@@ -97,3 +97,27 @@ def test_empty_tables_and_repeated_rows(spark):
     assert [tuple(r) for r in near_duplicates.near_duplicates(twice).collect()] == [(1, 2, 1)] * 4
     assert passage_quality.score_quality(twice, passage_quality.PassageModel()).count() == 4
     assert quality_rules.apply_rules(twice, np.zeros(quality_rules.BINS, np.float32)).count() == 4
+
+
+@pytest.mark.parametrize("few", [8, 512])
+def test_pairs_connect_all_lines_that_may_match(monkeypatch, few):
+    monkeypatch.setattr(repeated_lines, "FEW", few)
+    draw = np.random.default_rng(3)
+    key = np.sort(draw.integers(0, 12, 400)).astype(np.uint64)
+    base = draw.integers(0, 2**62, 9)
+    kind, flips = draw.integers(0, 9, 400), 1 << draw.integers(0, 62, (400, 2))
+    size, place = draw.integers(15, 30, 400), draw.integers(0, 3, 400)
+    order = np.lexsort((size, key))
+    rows = repeated_lines.Postings(*(x[order] for x in (key, np.arange(400), size, place, base[kind] ^ flips[:, 0] ^ flips[:, 1], base[kind])))
+
+    def groups(pairs) -> list[int]:
+        label = list(range(400))
+        for a, b in pairs:
+            one, two = label[a], label[b]
+            label = [min(one, two) if x in (one, two) else x for x in label]
+        return label
+
+    every = [(a, b) for a in range(400) for b in range(a + 1, 400) if rows.key[a] == rows.key[b] and rows.may_match(a, np.array([b]), 80)[0]]
+    found = repeated_lines.connecting_pairs(rows, 80)
+    assert len(every) > 100 and groups(every) == groups(found.tolist())
+    assert {tuple(p) for p in found.tolist()} <= set(every)
