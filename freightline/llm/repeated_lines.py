@@ -163,7 +163,8 @@ class Postings(NamedTuple):
     def may_match(self, a: np.ndarray | int, b: np.ndarray, percent: int) -> np.ndarray:
         """Whether lengths, places of the common word and sketches allow the similarity."""
         n, m = self.size[a], self.size[b]
-        differ = np.bitwise_count(self.even[a] ^ self.even[b]).astype(np.int64) + np.bitwise_count(self.odd[a] ^ self.odd[b])
+        # Of signed numbers, numpy counts the bits of the absolute value.
+        differ = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int64) for half in (self.even, self.odd))
         shared = np.minimum(n - self.place[a], m - self.place[b]) + np.minimum(self.place[a], self.place[b])
         return (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & ((100 + percent) * shared >= percent * (n + m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 

@@ -121,3 +121,13 @@ def test_pairs_connect_all_lines_that_may_match(monkeypatch, few):
     found = repeated_lines.connecting_pairs(rows, 80)
     assert len(every) > 100 and groups(every) == groups(found.tolist())
     assert {tuple(p) for p in found.tolist()} <= set(every)
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_words():
+    draw = np.random.default_rng(4)
+    hashes = draw.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = repeated_lines.LineSets(np.zeros(2), np.arange(2), np.concatenate([hashes[:55], hashes[5:]]), np.array([0, 55, 110]))
+    for _ in range(20):
+        sets.hashes[:] = repeated_lines.mix(sets.hashes)
+        rows = repeated_lines.Postings(np.zeros(2, np.uint64), np.arange(2), np.diff(sets.first), np.zeros(2, np.int64), *repeated_lines.sketches(sets))
+        assert rows.may_match(0, np.array([1]), 80).all()
