@@ -246,3 +246,29 @@ def test_kept_text_digest_is_of_the_remaining_bytes(spark):
     table = spark.createDataFrame([(2, "b" + passage), (1, "a" + passage)], "doc_id long, text string")
     got = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeated_text(table).collect()}
     assert hashlib.sha256(got[2]).hexdigest() == hashlib.sha256(b"b").hexdigest() and got[1] == ("a" + passage).encode()
+
+
+def test_long_texts_with_a_shared_passage_are_not_compared_in_full(spark):
+    """Long texts that differ in most n-grams must not meet as candidates: comparing them all is quadratic."""
+    rng = np.random.default_rng(5)
+    passage = [f"p{i}" for i in range(1200)]
+    long = [" ".join(passage + [f"w{x}" for x in rng.integers(0, 10**9, 2400)]) for _ in range(30)]
+    texts = [*long, long[3] + " and one word more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, _, compared = near_duplicates.compared_sets(
+        docs, lambda data, offsets: near_duplicates.shingle_sets(data, offsets, 5), lambda hashes, first: near_duplicates.band_keys(hashes, first, 80), 80)
+    assert {r.doc_id for r in compared.select("doc_id").collect()} == {3, 30}
+    assert {r.doc_id for r in near_duplicates.near_duplicates(docs).where("component_id != doc_id").collect()} == {30}
+
+
+def test_similar_sets_of_any_size_share_a_band():
+    """Pairs at the least similarity, of all sizes, have a key in common."""
+    rng = np.random.default_rng(6)
+    for size in (5, 9, 20, 60, 110, 130, 250, 700, 3000):
+        for _ in range(40):
+            own = int(size * 0.2 / 1.8)  # n-grams that only one of the two sets has
+            one = rng.integers(0, 2**63, size + own, dtype=np.uint64)
+            sets = [np.sort(one[:size]), np.sort(one[own:])]
+            assert 100 * (size - own) >= 80 * (size + own)
+            keys, owners = near_duplicates.band_keys(np.concatenate(sets), np.array([0, size, 2 * size]), 80)
+            assert np.intersect1d(keys[owners == 0], keys[owners == 1]).size
