@@ -267,3 +267,12 @@ def test_landing_split_over_files_keeps_all_lines(spark, tmp_path):
     assert shipments(drop) == (10, 10)
     part(2, range(1, 3)).write.mode("append").parquet(drop)
     assert shipments(drop) == (2, 2)
+
+
+def test_lines_of_a_day_are_written_together(spark, tmp_path):
+    """A batch adds one file for each landing day, however many tasks read it."""
+    # Shipment lines made up for this test.
+    rows = spark.range(4000).select(F.concat(F.lit("shipments/batch/2026/05/0"), F.col("id") % 3 + 1, F.lit("/day.csv")).alias("source_file"), F.col("id").cast("string").alias("shipment_id"))
+    kept = jobs.keep_lines(rows.repartition(8), 0, str(tmp_path))
+    assert kept.count() == 4000
+    assert len([f for f in _files(f"{tmp_path}/landed_lines") if f.endswith(".parquet")]) == 3
