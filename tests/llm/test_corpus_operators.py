@@ -145,6 +145,12 @@ def test_repeated_text_matches_byte_by_byte_search(docs, rows, empty):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_stretches_of_one_document_are_not_sorted():
+    markers, ids = np.array([7, 5, 7, 5, 9, 5], np.uint64), np.array([1, 2, 1, 3, 4, 2])
+    assert [g.tolist() for g in repeated_text.groups_to_sort(markers, ids)] == [[1, 3, 5]]
+    assert repeated_text.groups_to_sort(markers[:0], ids[:0]) == []
+
+
 def test_repeated_lines_match_all_pairs(docs, rows):
     earlier, wanted = [], set()
     for doc_id, text, *_ in sorted(rows):
@@ -202,6 +208,17 @@ def test_long_part_of_an_item_is_a_leak(spark):
     assert decontamination.decontaminate(leaking, items).count() == 2
 
 
+def test_many_items_leave_the_query_plan_small(spark, capsys):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(2000)]  # made up for the test
+    items = spark.createDataFrame([(k, " ".join(draw.choices(words, k=40))) for k in range(300)], "item_id long, text string")
+    leaks = decontamination.find_leaks(items.withColumnRenamed("item_id", "doc_id"), items)
+    capsys.readouterr()
+    leaks.explain()
+    assert len(capsys.readouterr().out) < 1_000_000
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(k, k) for k in range(300)}
+
+
 def test_models_learn_what_labels_mark(spark):
     """Made-up languages of different syllables, and made-up junk among good passages."""
     draw, made = random.Random(4), []
