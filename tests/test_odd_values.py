@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from freightline.functions.common import epoch_to_utc_string
 from freightline.functions.flights import nonzero_double, to_long
-from freightline.operators.flights import parse_envelopes
+from freightline.operators.flights import decode_valid_states, explode_states, parse_envelopes
 from freightline.operators.graphs import connected_components
 
 
@@ -46,3 +46,12 @@ def test_a_long_chain_of_cities_is_one_component(spark):
     edges = spark.createDataFrame([*zip(cities, cities[1:]), *zip(cities[1:], cities)], "a string, b string")
     sizes = {(r.component, r.component_size) for r in connected_components(nodes, edges).collect()}
     assert sizes == {("city0000", 1500), ("alone", 1)}
+
+
+def test_only_valid_states_are_decoded(spark):
+    states = '["a", " X1 ", "Chile", 1, 2, -70.5, -33.4], [null, "X2", "Chile", 1, 2, 1, 1], ["b", "X3", "Chile", 1, 2, 0, 1], ["c", "X4", "Chile", 1, 2, 1, "north"], ["d"]'
+    payloads = spark.createDataFrame([(f'{{"time": 5, "states": [{states}]}}',)], "payload string")
+    found = decode_valid_states(explode_states(parse_envelopes(payloads)))
+    assert [(r.icao24, r.callsign, r.longitude, r.latitude, r.last_contact) for r in found.collect()] == [("a", "X1", -70.5, -33.4, 2)]
+    with_zero = decode_valid_states(explode_states(parse_envelopes(payloads)), zero_as_null=False)
+    assert {r.icao24 for r in with_zero.collect()} == {"a", "b"}
