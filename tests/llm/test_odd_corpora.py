@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from freightline.llm import language_id, mixing, near_duplicates, passage_quality, quality_rules, repeated_lines, token_counts, token_files
-from freightline.llm.arrays import text_bytes
+from freightline.llm.arrays import slices, text_bytes
 from freightline.llm.queries import tokenizer_path
 from freightline.llm.storage import share_code
 
@@ -131,3 +131,15 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_words():
         sets.hashes[:] = repeated_lines.mix(sets.hashes)
         rows = repeated_lines.Postings(np.zeros(2, np.uint64), np.arange(2), np.diff(sets.first), np.zeros(2, np.int64), *repeated_lines.sketches(sets))
         assert rows.may_match(0, np.array([1]), 80).all()
+
+
+def test_workers_forget_tokens_in_other_stages(spark, tmp_path):
+    share_code(spark)
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    token_files.write_tokens(docs, str(tmp_path / "tokens"), tokenizer_path())
+
+    def remembered(batches):
+        for rows in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([token_files.encoder.cache_info().currsize])], ["n"])
+
+    assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
