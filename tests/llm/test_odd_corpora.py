@@ -143,3 +143,12 @@ def test_workers_forget_tokens_in_other_stages(spark, tmp_path):
             yield pa.RecordBatch.from_arrays([pa.array([token_files.encoder.cache_info().currsize])], ["n"])
 
     assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
+
+
+def test_a_text_is_split_into_lines_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c\nd e f\na b c")], "doc_id long, text string")
+    cut = repeated_lines.without_repeated_lines(docs)
+    assert [tuple(r) for r in cut.collect()] == [(1, 3, 1, "a b c\nd e f")]
+    cut.explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("split(text") == 1
