@@ -152,3 +152,15 @@ def test_a_text_is_split_into_lines_once(spark, capsys):
     cut.explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("split(text") == 1
+
+
+def test_linked_lines_have_the_same_words_by_themselves():
+    texts = ["one two\n\nthree é one\n", None, "", "\n", "four", "five\tsix\nfive"]
+    data, offsets = text_bytes(pa.array(texts))
+    text, line, first = repeated_lines.line_places(data, offsets)
+    lines = [data[a:b].tobytes().decode().removesuffix("\n") for a, b in zip(first[:-1], first[1:])]
+    assert list(zip(text, line, lines)) == [(k, j, x) for k, t in enumerate(texts) for j, x in enumerate((t or "").split("\n"))]
+    ranks = np.zeros(repeated_lines.COUNTERS, np.uint8)
+    whole, alone = (repeated_lines.line_sets(data, begins, ranks) for begins in (offsets, first))
+    assert alone.hashes.tolist() == whole.hashes.tolist() and alone.first.tolist() == whole.first.tolist()
+    assert list(zip(text[alone.text], line[alone.text])) == list(zip(whole.text, whole.line))
