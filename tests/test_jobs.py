@@ -12,7 +12,8 @@ from freightline.plans import history as hist
 from freightline.plans import inputs
 from freightline.plans import queries as q
 from freightline.sources import landing
-from freightline.sources.tables import committed_versions, overwrite_table, read_table_version
+from freightline.sources.bronze import latest_snapshots
+from freightline.sources.tables import OPEN_FILES, OPEN_FILES_CONF, committed_versions, overwrite_table, read_table_version, unsorted_writes
 from freightline.streaming import jobs
 
 
@@ -276,3 +277,30 @@ def test_lines_of_a_day_are_written_together(spark, tmp_path):
     kept = jobs.keep_lines(rows.repartition(8), 0, str(tmp_path))
     assert kept.count() == 4000
     assert len([f for f in _files(f"{tmp_path}/landed_lines") if f.endswith(".parquet")]) == 3
+
+
+def _made_up_snapshots(spark, n):
+    """Snapshots of one aircraft each, one a minute, made up for the test."""
+    state = '["abc%03d", "TST1", "Peru", 1, 1, 10.5, 20.5, 100.0, false, 90.0, 1.0, 0.0, null, 100.0, "1000", false, 0]'
+    rows = [(f"tracking/api/2026/05/01/10-{k:02d}-00.json", f'{{"time": {1777629600 + 60 * k}, "states": [{state % k}]}}') for k in range(n)]
+    return spark.createDataFrame(rows, "path string, payload string").withColumn("landed_at", F.to_timestamp(F.lit("2026-05-01 12:00:00")))
+
+
+def test_snapshots_are_dealt_in_more_groups_than_cores(spark):
+    groups = latest_snapshots(_made_up_snapshots(spark, 60)).select(F.spark_partition_id()).distinct().count()
+    assert groups > spark.sparkContext.defaultParallelism
+
+
+def test_history_holds_every_landing_with_or_without_sorted_writes(spark, tmp_path):
+    n = 60  # landings; some tasks get more of them than they hold files open
+    d = jobs.flight_counts_15min(spark, str(tmp_path))
+    before, during = spark.conf.get(OPEN_FILES_CONF), []
+    with unsorted_writes(spark):
+        during.append(int(spark.conf.get(OPEN_FILES_CONF)))
+        _made_up_snapshots(spark, n).coalesce(1).write.partitionBy("path").parquet(str(tmp_path / "one_task"))
+    assert during == [OPEN_FILES] and spark.conf.get(OPEN_FILES_CONF) == before
+    assert spark.read.parquet(str(tmp_path / "one_task")).count() == n
+    assert hist.update_flight_history(d.history, _made_up_snapshots(spark, n)) == n
+    assert {r.icao24 for r in d.history.read().collect()} == {f"abc{k:03d}" for k in range(n)}
+    d.merge()
+    assert sorted((r.observations, r.aircraft) for r in d.read().collect()) == [(15, 15)] * 4
